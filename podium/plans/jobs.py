@@ -464,3 +464,10 @@ def api_to_clean_fact(spark, root, as_of=REPORT_DATE):
 
 
 
+
+
+def concentration_leaders(spark, root, as_of=REPORT_DATE, n=10):
+    """The ``n`` games whose prize is most concentrated in few countries (highest HHI)."""
+    conc = views.game_concentration(views.game_country(_fact(spark, root), as_of, 365))
+    top = views.leaderboard(conc, [F.col("hhi").desc_nulls_last()], n)
+    return top.select("position", "GameId", "GameName", "top5_country_share", "hhi")
