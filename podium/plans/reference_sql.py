@@ -432,6 +432,192 @@ FROM clean GROUP BY GameId
 )
 
 
+
+def _jint(e: str, member: str) -> str:
+    return f"CAST(TRY_CAST(json_extract_string({e}, '$.{member}') AS DOUBLE) AS BIGINT)"
+
+
+def _jdbl(e: str, member: str) -> str:
+    return f"TRY_CAST(json_extract_string({e}, '$.{member}') AS DOUBLE)"
+
+
+def _jstr(e: str, member: str) -> str:
+    return f"json_extract_string({e}, '$.{member}')"
+
+
+def _tag(labels) -> str:
+    whens = " ".join(f"WHEN contains(upper(TournamentName), '{lab.upper()}') THEN '{lab}'" for lab in labels)
+    gate = "(contains(upper(TournamentName), 'VALORANT') OR contains(upper(TournamentName), 'VCT'))"
+    return f"CASE WHEN {gate} THEN CASE {whens} END END"
+
+
+_REGIONS = ("EMEA", "Americas", "Pacific", "China")
+_STAGES = ("Kickoff", "Masters", "Champions", "Challengers", "Ascension", "Game Changers")
+
+# Splits a prize over n slots in integer micro-dollars, rounding half away from zero to cents.
+_SHARE = (
+    "CAST(sign(P6) * ((abs(P6) + n * 5000) // (n * 10000)) AS DECIMAL(18,0)) / 100"
+)
+
+RESPONSE_CTES = f"""
+r AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fetched_at) = 1),
+q AS (
+  SELECT response_id, kind, request_id, fetched_at, body,
+         CASE WHEN NOT coalesce(json_valid(body), false) THEN 'not_json'
+              WHEN json_type(body) = 'OBJECT' AND json_extract(body, '$.ErrorCode') IS NOT NULL THEN 'api_error' END AS reason
+  FROM r),
+quarantine AS (
+  SELECT response_id, kind, request_id, fetched_at, reason,
+         CASE WHEN reason = 'api_error' THEN {_jint('body', 'ErrorCode')} END AS error_code,
+         CASE WHEN reason = 'api_error' THEN {_jstr('body', 'Error')} END AS error
+  FROM q WHERE reason IS NOT NULL),
+good AS (SELECT * FROM q WHERE reason IS NULL),
+el AS (
+  SELECT response_id, kind, request_id, fetched_at,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') ELSE [CAST(body AS JSON)] END AS elems
+  FROM good),
+items AS (
+  SELECT response_id, kind, request_id, fetched_at, unnest(elems) AS e,
+         CAST(unnest(range(len(elems))) AS INTEGER) AS position
+  FROM el),
+page_rows AS (
+  SELECT response_id, position, fetched_at, {_jint('e', 'TournamentId')} AS TournamentId, {_jint('e', 'GameId')} AS GameId,
+         {_jstr('e', 'TournamentName')} AS TournamentName, {_jstr('e', 'StartDate')} AS StartDate,
+         {_jstr('e', 'EndDate')} AS EndDate, {_jstr('e', 'Location')} AS Location,
+         CAST({_jint('e', 'Teamplay')} AS INTEGER) AS Teamplay, {_jdbl('e', 'TotalUSDPrize')} AS TotalUSDPrize
+  FROM items WHERE kind = 'tournaments'),
+solo_rows AS (
+  SELECT response_id, position, fetched_at, request_id AS TournamentId, {_jint('e', 'PlayerId')} AS PlayerId,
+         {_jstr('e', 'CountryCode')} AS CountryCode, {_jdbl('e', 'PrizeUSD')} AS PrizeUSD, {_jdbl('e', 'Prize')} AS Prize
+  FROM items WHERE kind = 'solo_results'),
+team_rows AS (
+  SELECT response_id, position, fetched_at, request_id AS TournamentId, {_jint('e', 'TournamentTeamId')} AS TournamentTeamId,
+         {_jdbl('e', 'PrizeUSD')} AS PrizeUSD, {_jdbl('e', 'Prize')} AS Prize,
+         CAST({_jint('e', 'UnknownPlayerCount')} AS INTEGER) AS UnknownPlayerCount
+  FROM items WHERE kind = 'team_results'),
+roster AS (
+  SELECT response_id, position, fetched_at, request_id AS TournamentId, {_jint('e', 'TournamentTeamId')} AS TournamentTeamId,
+         {_jint('e', 'PlayerId')} AS PlayerId, {_jstr('e', 'CountryCode')} AS CountryCode
+  FROM items WHERE kind = 'team_players'),
+state AS (
+  SELECT * FROM page_rows WHERE TournamentId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY TournamentId ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1),
+game_first AS (
+  SELECT request_id, fetched_at, response_id,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[0]') ELSE CAST(body AS JSON) END AS f
+  FROM good
+  WHERE kind = 'game' AND request_id IN (SELECT GameId FROM page_rows WHERE GameId IS NOT NULL)),
+lookup AS (
+  SELECT CAST(request_id AS BIGINT) AS GameId,
+         CASE WHEN nullif({_jstr('f', 'GameName')}, '') IS NOT NULL THEN {_jstr('f', 'GameName')}
+              ELSE coalesce(nullif({_jstr('f', 'Name')}, ''), '') END AS GameName
+  FROM game_first WHERE json_type(f) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) = 1),
+named AS (
+  SELECT s.TournamentId, s.GameId, coalesce(l.GameName, '') AS GameName, s.TournamentName, s.StartDate, s.EndDate,
+         s.Location, s.Teamplay, s.TotalUSDPrize
+  FROM state s LEFT JOIN lookup l ON s.GameId = l.GameId),
+side AS (
+  SELECT TournamentId, GameId, GameName, TournamentName, {_d('EndDate')} AS EndDate, Teamplay,
+         {_tag(_REGIONS)} AS ValorantRegion, {_tag(_STAGES)} AS ValorantStage
+  FROM named),
+latest AS (
+  SELECT kind, request_id, response_id FROM good
+  QUALIFY row_number() OVER (PARTITION BY kind, request_id ORDER BY fetched_at DESC, response_id DESC) = 1),
+solo_payouts AS (
+  SELECT s.TournamentId, s.GameId, s.GameName, s.TournamentName, s.EndDate, r.PlayerId, r.CountryCode,
+         {_m("coalesce(CASE WHEN r.PrizeUSD <> 0 THEN r.PrizeUSD END, r.Prize, 0.0)")} AS PrizeUSD,
+         CAST(0 AS TINYINT) AS Teamplay, s.ValorantRegion, s.ValorantStage
+  FROM solo_rows r JOIN latest l ON l.kind = 'solo_results' AND r.response_id = l.response_id
+  JOIN side s ON s.TournamentId = r.TournamentId
+  WHERE s.Teamplay IS NULL OR s.Teamplay = 0),
+roster_latest AS (
+  SELECT r.* FROM roster r JOIN latest l ON l.kind = 'team_players' AND r.response_id = l.response_id),
+sizes AS (SELECT TournamentId, TournamentTeamId, count(*) AS k FROM roster_latest GROUP BY ALL),
+teams AS (
+  SELECT t.TournamentId, t.TournamentTeamId,
+         CAST(round(TRY_CAST(CAST(coalesce(CASE WHEN t.PrizeUSD <> 0 THEN t.PrizeUSD END, t.Prize, 0.0) AS VARCHAR) AS DECIMAL(38,10)), 6) * 1000000 AS HUGEINT) AS P6,
+         coalesce(z.k, 0) AS k, coalesce(t.UnknownPlayerCount, 0) AS u, coalesce(z.k, 0) + coalesce(t.UnknownPlayerCount, 0) AS n
+  FROM team_rows t JOIN latest l ON l.kind = 'team_results' AND t.response_id = l.response_id
+  LEFT JOIN sizes z ON z.TournamentId = t.TournamentId AND z.TournamentTeamId IS NOT DISTINCT FROM t.TournamentTeamId),
+shares AS (
+  SELECT t.*, CAST({_SHARE} AS DECIMAL(14,2)) AS share, s.GameId, s.GameName, s.TournamentName, s.EndDate,
+         s.ValorantRegion, s.ValorantStage
+  FROM teams t JOIN side s ON s.TournamentId = t.TournamentId
+  WHERE s.Teamplay IS NOT NULL AND s.Teamplay <> 0 AND t.n > 0),
+team_split AS (
+  SELECT h.TournamentId, h.GameId, h.GameName, h.TournamentName, h.EndDate, r.PlayerId, r.CountryCode, h.share AS PrizeUSD,
+         CAST(1 AS TINYINT) AS Teamplay, h.ValorantRegion, h.ValorantStage
+  FROM shares h JOIN roster_latest r ON r.TournamentId = h.TournamentId AND r.TournamentTeamId = h.TournamentTeamId),
+unknown_slots AS (
+  SELECT TournamentId, GameId, GameName, TournamentName, EndDate, CAST(NULL AS BIGINT) AS PlayerId, 'ZZ' AS CountryCode,
+         share AS PrizeUSD, CAST(1 AS TINYINT) AS Teamplay, ValorantRegion, ValorantStage
+  FROM (SELECT *, unnest(range(u)) AS slot FROM shares WHERE u > 0)),
+assembly AS (SELECT * FROM solo_payouts UNION ALL SELECT * FROM team_split UNION ALL SELECT * FROM unknown_slots),
+recent_t AS (
+  SELECT * FROM named
+  WHERE {_d("CASE WHEN EndDate IS NULL OR EndDate = '' THEN StartDate ELSE EndDate END")} >= DATE '2024-09-07'),
+extracted AS (
+  SELECT TournamentId, GameId, TournamentName, {_d('StartDate')} AS StartDate, {_d('EndDate')} AS EndDate, Location,
+         Teamplay, TotalUSDPrize, GameName, CAST(year({_d('EndDate')}) AS INTEGER) AS Year
+  FROM recent_t),
+extract_payouts AS (SELECT * FROM assembly WHERE TournamentId IN (SELECT TournamentId FROM extracted))
+"""
+
+
+def _resp(select: str) -> str:
+    return "WITH " + RESPONSE_CTES.strip() + "\n" + select.strip()
+
+
+RESPONSE_QUARANTINE_SQL = _resp("SELECT * FROM quarantine")
+TOURNAMENT_PAGE_ROWS_SQL = _resp("SELECT * FROM page_rows")
+SOLO_RESULT_ROWS_SQL = _resp("SELECT * FROM solo_rows")
+TEAM_RESULT_ROWS_SQL = _resp("SELECT * FROM team_rows")
+ROSTER_ROWS_SQL = _resp("SELECT * FROM roster")
+GAME_NAME_LOOKUP_SQL = _resp("SELECT * FROM lookup")
+TOURNAMENT_STATE_UPSERT_SQL = _resp(
+    "SELECT TournamentId, GameId, TournamentName, StartDate, EndDate, Location, Teamplay, TotalUSDPrize, fetched_at, response_id FROM state"
+)
+TOURNAMENT_STREAM_UPSERT_SQL = TOURNAMENT_STATE_UPSERT_SQL
+TOURNAMENTS_NAMED_SQL = _resp("SELECT * FROM named")
+RECENT_TOURNAMENTS_SQL = _resp("SELECT * FROM recent_t")
+ALLOWLISTED_TOURNAMENTS_SQL = _resp(
+    """
+SELECT * FROM named
+WHERE lower(regexp_replace(GameName, '^\\s+|\\s+$', '', 'g')) IN ('tactical valor', 'kōgen strike', 'décima liga fútbol')
+"""
+)
+TOURNAMENT_TAGS_SQL = _resp(
+    f"SELECT TournamentId, TournamentName, {_tag(_REGIONS)} AS ValorantRegion, {_tag(_STAGES)} AS ValorantStage FROM named"
+)
+TOURNAMENT_DATES_COERCED_SQL = _resp(
+    f"SELECT TournamentId, {_d('StartDate')} AS StartDate, {_d('EndDate')} AS EndDate, CAST(year({_d('EndDate')}) AS INTEGER) AS Year FROM named"
+)
+SOLO_PAYOUTS_SQL = _resp("SELECT * FROM solo_payouts")
+TEAM_PRIZE_SPLIT_SQL = _resp("SELECT * FROM team_split")
+UNKNOWN_SLOT_ROWS_SQL = _resp("SELECT * FROM unknown_slots")
+PAYOUT_ASSEMBLY_SQL = _resp("SELECT * FROM assembly")
+EXTRACTED_TOURNAMENTS_SQL = _resp("SELECT * FROM extracted")
+API_PAYOUT_EXTRACT_SQL = _resp("SELECT * FROM extract_payouts")
+PAYOUT_CSV_ROUNDTRIP_SQL = API_PAYOUT_EXTRACT_SQL
+RESPONSE_STREAM_INGEST_SQL = _resp(
+    """
+SELECT response_id, kind, request_id, fetched_at, reason IS NULL AS valid,
+       CASE WHEN reason IS NULL THEN CAST(CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 1 END AS INTEGER) END AS elements
+FROM q
+"""
+)
+GAME_PRIZE_STREAM_TOTALS_SQL = _resp(
+    "SELECT GameId, count(*) AS payouts, CAST(sum(PrizeUSD) AS DECIMAL(24,2)) AS prize_usd FROM assembly GROUP BY GameId"
+)
+HOURLY_RESPONSE_COUNTS_SQL = _resp(
+    """
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, kind, count(*) AS responses,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS invalid
+FROM q GROUP BY ALL
+"""
+)
+
 def all_queries() -> dict[str, str]:
     """Every reference query by the name of the job it states."""
     out = {}

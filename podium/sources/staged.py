@@ -41,6 +41,8 @@ def read_csv_table(spark: SparkSession, path: str, schema, multiline: bool = Tru
         .option("enforceSchema", True)
         .option("multiLine", multiline)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -18,9 +18,11 @@ def duckdb_over(folder: str):
     return con
 
 
-def _norm(v, digits: int = 6):
+def _norm(v, digits: int = 6, blank_is_null: bool = False):
     if v is None:
         return None
+    if blank_is_null and v == "":
+        return None
     if isinstance(v, bool):
         return v
     if isinstance(v, (decimal.Decimal, float)):
@@ -37,12 +39,12 @@ def _norm(v, digits: int = 6):
     return v
 
 
-def rows_of_spark(df, digits: int = 6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
+def rows_of_spark(df, digits: int = 6, blank_is_null: bool = False):
+    return Counter(tuple(_norm(v, digits, blank_is_null) for v in r) for r in df.collect())
 
 
-def rows_of_duckdb(con, sql: str, digits: int = 6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
+def rows_of_duckdb(con, sql: str, digits: int = 6, blank_is_null: bool = False):
+    return Counter(tuple(_norm(v, digits, blank_is_null) for v in r) for r in con.execute(sql).fetchall())
 
 
 def diff(a: Counter, b: Counter, limit: int = 5):

@@ -6,11 +6,18 @@ import pytest
 
 from podium.plans import jobs
 from podium.plans import reference_sql
+from podium.streaming import jobs as streams
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 QUERIES = sorted(reference_sql.all_queries())
 # Results whose row order is part of their meaning are compared in order too.
 ORDERED = {"reconciliation_triage", "staging_preview"}
+# Results read back from CSV, where an empty string and NULL are the same.
+FROM_CSV = {"payout_csv_roundtrip", "api_payout_extract"}
+
+
+def job(name):
+    return getattr(jobs, name, None) or getattr(streams, name)
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +28,10 @@ def con(mid_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_reference(spark, mid_dir, con, name):
     sql = reference_sql.all_queries()[name]
-    df = getattr(jobs, name)(spark, mid_dir)
-    got = rows_of_spark(df)
-    want = rows_of_duckdb(con, sql)
+    df = job(name)(spark, mid_dir)
+    blank = name in FROM_CSV
+    got = rows_of_spark(df, blank_is_null=blank)
+    want = rows_of_duckdb(con, sql, blank_is_null=blank)
     assert sum(want.values()) > 0, "the reference returns no rows"
     only_spark, only_ref = diff(got, want)
     assert not only_spark and not only_ref, f"spark-only {only_spark}\nreference-only {only_ref}"
