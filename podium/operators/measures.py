@@ -196,16 +196,7 @@ def pareto(fact: DataFrame, by=(), mode: str = "range") -> DataFrame:
         upto = group.orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = ranked.withColumn("cumulative", F.sum("prize").over(upto))
     elif mode == "topn":
-        ordered = group.orderBy(F.col("prize").desc(), F.col("CountryCode"))
-        rows = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = ranked.withColumns(
-            {"_pos": F.row_number().over(ordered), "_running": F.sum("prize").over(rows)}
-        )
-        at_rank = ranked.select(*keys, F.col("_pos").alias("_at"), F.col("_running").alias("cumulative"))
-        ranked = _join_on(
-            ranked.drop("_running"), at_rank.withColumnRenamed("_at", "rank_pos"), keys
-        )
-        ranked = ranked.filter(F.col("rank_pos") == F.col("rank")).drop("rank_pos", "_pos")
+        ranked = _topn_running(ranked, keys)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     out = ranked.select(
@@ -219,6 +210,33 @@ def pareto(fact: DataFrame, by=(), mode: str = "range") -> DataFrame:
     return out if by else out.drop(_ALL)
 
 
+def _topn_running(ranked: DataFrame, keys) -> DataFrame:
+    """Running total as a top-N of ``dense rank`` countries reads it, ties included.
+
+    Taking the top ``d`` countries with ties gives every country whose
+    competition rank (1 plus the number with a larger prize) is at most ``d``.
+    Each row probes the range-cumulative total at the last competition rank not
+    above its dense rank: probe rows are merged into the rank order after the
+    real rows of equal rank, and carry forward the last real total.
+    """
+    group = Window.partitionBy(*keys)
+    real = ranked.withColumn("_srank", F.rank().over(group.orderBy(F.col("prize").desc())))
+    upto = group.orderBy("_srank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    real = real.withColumn("_cum", F.sum("prize").over(upto))
+    marks = real.select(*keys, F.col("_srank").alias("_at"), F.lit(0).alias("_probe"), "_cum", F.lit(None).cast("string").alias("_cc"))
+    probes = real.select(
+        *keys, F.col("rank").alias("_at"), F.lit(1).alias("_probe"), F.lit(None).cast(real.schema["_cum"].dataType).alias("_cum"), F.col("CountryCode").alias("_cc")
+    )
+    carried = marks.unionByName(probes).withColumn(
+        "_carried",
+        F.last("_cum", ignorenulls=True).over(
+            group.orderBy("_at", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    found = carried.filter(F.col("_probe") == 1).select(*keys, F.col("_cc").alias("CountryCode"), F.col("_carried").alias("cumulative"))
+    return real.drop("_srank", "_cum").join(found, [*keys, "CountryCode"])
+
+
 def country_rank(fact: DataFrame, by=()) -> DataFrame:
     return pareto(fact, by).select(*by, "CountryCode", "prize", "rank")
 

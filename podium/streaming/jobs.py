@@ -198,6 +198,8 @@ class GamePrizeStreamTotals(_Job):
         named = state.withColumn("GameName", F.lit("")).select(*ingest.NAMED_COLUMNS)
         stored = self.results.read().filter(upto).drop(BATCH)
         stored = stored.join(touched.withColumnRenamed("TournamentId", "request_id"), "request_id", "left_semi")
+        # A re-landed copy may sit in another batch; keep one copy of each response.
+        stored = stored.dropDuplicates(["response_id"])
         parsed = stored.withColumns(
             {"reason": F.lit(None).cast("string"), "error_code": F.lit(None).cast("bigint"), "error": F.lit(None).cast("string")}
         )
