@@ -59,16 +59,29 @@ def first_in_load_order(df: DataFrame, keys, columns) -> DataFrame:
     ).select(*keys, *rest).select(*columns)
 
 
-def dedup_exact(df: DataFrame, columns=PAYOUT_COLUMNS, row_id: str = ROW_ID) -> DataFrame:
+LOAD_ORDER = "_load"
+
+
+def with_load_order(df: DataFrame) -> DataFrame:
+    """Add ``_load``, a struct of file path and row position that orders rows as loaded.
+
+    It is a total order over the rows of a table, consistent with row ids, and
+    needs no numbering pass.
+    """
+    return df.withColumn(LOAD_ORDER, F.struct(F.col(LOAD_FILE), F.col(LOAD_POS))).drop(LOAD_FILE, LOAD_POS)
+
+
+def dedup_exact(df: DataFrame, columns=PAYOUT_COLUMNS, order: str = LOAD_ORDER) -> DataFrame:
     """Keep one of each set of rows identical on ``columns`` (NULL equal to NULL).
 
-    The earliest ``row_id`` of each set is kept, so later steps can still tell
-    load order apart.
+    The earliest load position (or row id) of each set is kept, so later steps
+    can still tell load order apart. Copies collapse in the map-side partial
+    aggregate.
     """
-    return df.groupBy(*columns).agg(F.min(row_id).alias(row_id))
+    return df.groupBy(*columns).agg(F.min(order).alias(order))
 
 
-def payout_preference(df: DataFrame) -> list[Column]:
+def payout_preference(df: DataFrame, order: str = LOAD_ORDER) -> list[Column]:
     """The preference order of duplicate payouts, best first, as ``max`` sort keys.
 
     Higher prize (NULL as -1); a country other than ZZ (case ignored, spaces
@@ -82,17 +95,17 @@ def payout_preference(df: DataFrame) -> list[Column]:
         F.col("EndDate").isNotNull().alias("_p_has_date"),
         F.col("EndDate").alias("_p_date"),
         flag_preference("Teamplay").alias("_p_team"),
-        F.col(ROW_ID).alias("_p_row"),
+        F.col(order).alias("_p_row"),
     ]
 
 
-def dedup_by_preference(df: DataFrame, keys=PAYOUT_KEY, columns=PAYOUT_COLUMNS) -> DataFrame:
+def dedup_by_preference(df: DataFrame, keys=PAYOUT_KEY, columns=PAYOUT_COLUMNS, order: str = LOAD_ORDER) -> DataFrame:
     """One payout per key (NULL equal to NULL), the best by ``payout_preference``."""
     best = F.max_by(
-        F.struct(*[F.col(c) for c in [*columns, ROW_ID]]),
-        F.struct(*payout_preference(df)),
+        F.struct(*[F.col(c) for c in [*columns, order]]),
+        F.struct(*payout_preference(df, order)),
     )
-    return _unpack(df.groupBy(*keys).agg(best.alias("_r")), "_r", [*columns, ROW_ID])
+    return _unpack(df.groupBy(*keys).agg(best.alias("_r")), "_r", [*columns, order])
 
 
 def clean_payouts(df: DataFrame) -> DataFrame:

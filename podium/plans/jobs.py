@@ -31,11 +31,17 @@ def _star(spark: SparkSession, root: str) -> StarBuild:
     return StarBuild(StagedTables(spark, root))
 
 
+def _facts(spark: SparkSession, root: str) -> StarBuild:
+    """A star build whose facts and clean fact are computed once and checkpointed."""
+    return StarBuild(StagedTables(spark, root), materialize=True)
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).clean_fact()
+    return _facts(spark, root).clean_fact()
 
 
 def _responses(spark: SparkSession, root: str, **kw) -> ResponseBuild:
+    kw.setdefault("materialize", True)
     return ResponseBuild(read_responses(spark, root), **kw)
 
 
@@ -131,20 +137,20 @@ def star_slice(spark, root, countries=SLICE_COUNTRIES, dates=SLICE_DATES):
 
 
 def orphan_game_references(spark, root):
-    return _star(spark, root).orphan_game_references()
+    return _facts(spark, root).orphan_game_references()
 
 
 def payouts_without_tournament(spark, root):
-    b = _star(spark, root)
+    b = _facts(spark, root)
     return quality.payouts_without_tournament(b.fact_player_result, b.fact_tournament)
 
 
 def prize_reconciliation(spark, root):
-    return _star(spark, root).reconciliation()
+    return _facts(spark, root).reconciliation()
 
 
 def reconciliation_triage(spark, root, tolerance=0.05):
-    return quality.reconciliation_triage(_star(spark, root).reconciliation(), tolerance)
+    return quality.reconciliation_triage(_facts(spark, root).reconciliation(), tolerance)
 
 
 def clean_payout_fact(spark, root):
@@ -152,7 +158,7 @@ def clean_payout_fact(spark, root):
 
 
 def mismatch_summary(spark, root):
-    return quality.mismatch_summary(_star(spark, root).reconciliation(), (0.05, 0.20))
+    return quality.mismatch_summary(_facts(spark, root).reconciliation(), (0.05, 0.20))
 
 
 def star_schema_refresh(spark, root):
@@ -277,8 +283,7 @@ def country_pareto_by_game(spark, root):
 
 def kpi_report_refresh(spark, root, anchor=REPORT_DATE):
     """Materialise the clean fact once, then compute every measure per game from it."""
-    fact = session.materialize(_fact(spark, root))
-    return measures.report_dataset(fact, ("GameId",), anchor, 180)
+    return measures.report_dataset(_fact(spark, root), ("GameId",), anchor, 180)
 
 
 # ---- reports ------------------------------------------------------------------------------
@@ -313,7 +318,7 @@ def country_lens(spark, root, country="US"):
 
 
 def top_events(spark, root):
-    b = _star(spark, root)
+    b = _facts(spark, root)
     return reports.top_events(b.clean_fact(), b.fact_tournament, 8)
 
 

@@ -41,7 +41,10 @@ class ResponseBuild:
     @cached_property
     def parsed(self) -> DataFrame:
         parsed = R.parse_responses(self.responses)
-        return session.materialize(parsed) if self._materialize else parsed
+        if not self._materialize:
+            return parsed
+        # The parsed body replaces the text, so the checkpoint holds each body once.
+        return session.materialize(parsed.drop("body"))
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -28,11 +28,21 @@ class StarBuild:
     deduplications, so the unknown slots of one team are not collapsed.
     """
 
-    def __init__(self, staged: StagedTables, tolerance: float = 0.05, keep_unknown_slots: bool = False):
+    def __init__(
+        self,
+        staged: StagedTables,
+        tolerance: float = 0.05,
+        keep_unknown_slots: bool = False,
+        materialize: bool = False,
+    ):
         self.staged = staged
         self.spark = staged.spark
         self.tolerance = tolerance
         self.keep_unknown_slots = keep_unknown_slots
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return session.materialize(df) if self._materialize else df
 
     # typed loads
     @cached_property
@@ -52,6 +62,10 @@ class StarBuild:
     def payout_row_ids(self) -> DataFrame:
         return drop_load_position(cleaning.assign_row_id(self.payouts_typed))
 
+    @cached_property
+    def payouts_ordered(self) -> DataFrame:
+        return cleaning.with_load_order(self.payouts_typed)
+
     def _dedup(self, df: DataFrame, step) -> DataFrame:
         if not self.keep_unknown_slots:
             return step(df)
@@ -60,7 +74,7 @@ class StarBuild:
 
     @cached_property
     def payouts_exact(self) -> DataFrame:
-        return self._dedup(self.payout_row_ids, cleaning.dedup_exact)
+        return self._dedup(self.payouts_ordered, cleaning.dedup_exact)
 
     @cached_property
     def payouts_preferred(self) -> DataFrame:
@@ -108,11 +122,11 @@ class StarBuild:
 
     @cached_property
     def fact_tournament(self) -> DataFrame:
-        return star.fact_tournament(self.tournaments_clean)
+        return self._keep(star.fact_tournament(self.tournaments_clean))
 
     @cached_property
     def fact_player_result(self) -> DataFrame:
-        return star.fact_player_result(self.payouts_clean)
+        return self._keep(star.fact_player_result(self.payouts_clean))
 
     # reconciliation
     def reconciliation(self, fact_tournament=None, fact_player_result=None) -> DataFrame:
@@ -121,9 +135,16 @@ class StarBuild:
         return quality.prize_reconciliation(ft, fp)
 
     def clean_fact(self, fact_tournament=None, fact_player_result=None) -> DataFrame:
+        if fact_tournament is None and fact_player_result is None:
+            return self._clean_fact
         fp = fact_player_result if fact_player_result is not None else self.fact_player_result
         return quality.exclude_unreconciled(fp, self.reconciliation(fact_tournament, fp), self.tolerance)
 
+    @cached_property
+    def _clean_fact(self) -> DataFrame:
+        fp = self.fact_player_result
+        return self._keep(quality.exclude_unreconciled(fp, self.reconciliation(None, fp), self.tolerance))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_game": self.dim_game,

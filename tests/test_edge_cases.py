@@ -86,20 +86,20 @@ def test_preferred_dedup_example(spark):
         return (*r, rid)
 
     df = payouts(spark, [row("100", "de", 1), row("200", "zz", 2), row("200", "fr", 3), row(None, "us", 4)])
-    out = cleaning.dedup_by_preference(df).collect()
+    out = cleaning.dedup_by_preference(df, order="row_id").collect()
     assert len(out) == 1 and out[0]["CountryCode"] == "fr" and out[0]["PrizeUSD"] == Decimal("200.00")
 
 
 def test_preferred_dedup_later_row_breaks_ties(spark):
     base = (1, 7, "G", "T", D(2025, 9, 1), 5, "us", Decimal("10"), "1", None, None)
     df = payouts(spark, [(*base[:6], "us", *base[7:], 1), (*base[:6], "kr", *base[7:], 2)])
-    assert cleaning.dedup_by_preference(df).collect()[0]["CountryCode"] == "kr"
+    assert cleaning.dedup_by_preference(df, order="row_id").collect()[0]["CountryCode"] == "kr"
 
 
 def test_exact_dedup_collapses_unknown_slots(spark):
     slot = (1, 7, "G", "T", D(2025, 9, 1), None, "ZZ", Decimal("200"), "1", None, None)
     df = payouts(spark, [(*slot, i) for i in range(1, 3)] + [(1, 7, "G", "T", D(2025, 9, 1), 5, "ZZ", Decimal("200"), "1", None, None, 3)])
-    out = cleaning.dedup_exact(df).collect()
+    out = cleaning.dedup_exact(df, order="row_id").collect()
     assert len(out) == 2
     assert {r["row_id"] for r in out} == {1, 3}
 
