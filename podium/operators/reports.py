@@ -151,11 +151,16 @@ def monthly_rolling_prize(fact: DataFrame, months: int = 3) -> DataFrame:
     spine = span.select(
         "GameId", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
-    filled = spine.join(monthly, ["GameId", "month"], "left").withColumn(
+    m = monthly.withColumnRenamed("GameId", "_gid").withColumnRenamed("month", "_month")
+    # A NULL game id is a game of its own, so the spine meets its months null-safely.
+    on = spine["GameId"].eqNullSafe(m["_gid"]) & (spine["month"] == m["_month"])
+    filled = spine.join(m, on, "left").withColumn(
         "prize", F.coalesce(F.col("_prize"), F.lit(0).cast(CENT_SUM)).cast(CENT_SUM)
     )
     trail = Window.partitionBy("GameId").orderBy("month").rowsBetween(-(months - 1), Window.currentRow)
-    return filled.select("GameId", "month", "prize", F.avg(F.col("prize").cast("double")).over(trail).alias("rolling_3m"))
+    return filled.select(
+        "GameId", "month", "prize", F.avg(F.col("prize").cast("double")).over(trail).alias("rolling_3m")
+    )
 
 
 def region_stage_breakdown(fact: DataFrame) -> DataFrame:

@@ -41,7 +41,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/podium/{job}/run-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, job: str = "materialized"):
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    This cuts lineage the way a reliable checkpoint does, but the plan runs
+    only once (a checkpoint of an unpersisted plan computes it twice) and later
+    readers get Parquet's column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

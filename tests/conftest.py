@@ -46,3 +46,11 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path

@@ -49,3 +49,14 @@ def test_approx_reach_within_error(spark, mid_dir, con):
         p_est, c_est = est[gid]
         assert abs(p_est - players) <= 0.05 * players
         assert abs(c_est - countries) <= 0.05 * countries
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    """The same comparison over tables full of NULLs, repeated rows and repeated keys."""
+    con = duckdb_over(odd_dir)
+    blank = name in FROM_CSV
+    got = rows_of_spark(job(name)(spark, odd_dir), blank_is_null=blank)
+    want = rows_of_duckdb(con, reference_sql.all_queries()[name], blank_is_null=blank)
+    only_spark, only_ref = diff(got, want)
+    assert not only_spark and not only_ref, f"spark-only {only_spark}\nreference-only {only_ref}"
