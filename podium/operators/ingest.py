@@ -8,7 +8,7 @@ known and unknown roster slots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,7 +213,7 @@ def fallback_prize(prize_usd: Column, prize: Column) -> Column:
     return F.coalesce(F.when(prize_usd != 0, prize_usd), prize, F.lit(0.0))
 
 
-def _payout_layout(df: DataFrame) -> DataFrame:
+def _payout_layout(df: DataFrame, extra=()) -> DataFrame:
     return df.select(
         F.col("TournamentId").cast("bigint"),
         F.col("GameId").cast("bigint"),
@@ -226,6 +226,7 @@ def _payout_layout(df: DataFrame) -> DataFrame:
         F.col("Teamplay").cast("tinyint"),
         "ValorantRegion",
         "ValorantStage",
+        *extra,
     )
 
 
@@ -244,65 +245,64 @@ def solo_payouts(named: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def team_shares(named: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per paid team of each team tournament: prize, known slots ``k``, unknown slots ``u``, share.
+def team_payout_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every payout row of the team tournaments, known and unknown slots together.
 
-    Roster sizes are counted per team before the join, so the join meets one
-    row per team. Teams with ``k + u = 0`` are dropped; a NULL prize pays 0.
+    The slots of a team are its latest roster's players (``_known`` true) plus
+    ``UnknownPlayerCount`` generated unknown slots; they meet the team results
+    in one join. ``k`` is counted over the team's known slots with a window
+    partitioned by team, so a team's rows never leave its partition. Each slot
+    is paid ``prize / (k + u)``; teams with ``k + u = 0`` pay nothing, rostered
+    teams without a result give nothing, and a NULL prize pays 0.
     """
     side = _tournament_side(named).filter(F.col("Teamplay").isNotNull() & (F.col("Teamplay") != 0))
-    results = _latest_rows(team_result_rows(parsed), parsed, "team_results")
-    roster = _latest_rows(roster_rows(parsed), parsed, "team_players")
-    sizes = roster.groupBy("TournamentId", "TournamentTeamId").agg(F.count(F.lit(1)).alias("_k"))
-    teams = results.join(sizes, ["TournamentId", "TournamentTeamId"], "left").select(
+    results = _latest_rows(team_result_rows(parsed), parsed, "team_results").select(
         "TournamentId",
         "TournamentTeamId",
+        F.col("position").alias("_result"),
         fallback_prize(F.col("PrizeUSD"), F.col("Prize")).alias("_prize"),
-        F.coalesce(F.col("_k"), F.lit(0)).cast("bigint").alias("_k"),
         F.coalesce(F.col("UnknownPlayerCount"), F.lit(0)).cast("bigint").alias("_u"),
     )
-    teams = teams.filter(F.col("_k") + F.col("_u") > 0).withColumn(
-        "_share", even_share(F.col("_prize"), F.col("_k") + F.col("_u"))
+    roster = _latest_rows(roster_rows(parsed), parsed, "team_players").select(
+        "TournamentId", "TournamentTeamId", "PlayerId", F.col("CountryCode").cast("string"), F.lit(True).alias("_known")
+    )
+    # array_repeat gives an empty array for 0, so a team without unknown slots adds none.
+    unknown = results.filter(F.col("_u") > 0).select(
+        "TournamentId",
+        "TournamentTeamId",
+        "_result",
+        F.lit(None).cast("bigint").alias("PlayerId"),
+        F.lit(UNKNOWN_COUNTRY).alias("CountryCode"),
+        F.lit(False).alias("_known"),
+        F.explode(F.array_repeat(F.lit(1), F.col("_u").cast("int"))).alias("_slot"),
+    ).drop("_slot")
+    known = roster.join(results, ["TournamentId", "TournamentTeamId"])
+    slots = known.unionByName(unknown.join(results, ["TournamentId", "TournamentTeamId", "_result"]))
+    # One window partition per paid team result: a team's slots never leave it.
+    team = Window.partitionBy("TournamentId", "TournamentTeamId", "_result")
+    slots = slots.withColumn("_k", F.sum(F.col("_known").cast("bigint")).over(team))
+    paid = slots.withColumn("_share", even_share(F.col("_prize"), F.col("_k") + F.col("_u")))
+    joined = paid.join(side.drop("Teamplay"), "TournamentId")
+    return _payout_layout(
+        joined.withColumns({"PrizeUSD": F.col("_share"), "Teamplay": F.lit(1)}), extra=["_known"]
     )
-    return teams.join(side.drop("Teamplay"), "TournamentId")
 
 
 def team_prize_split(named: DataFrame, parsed: DataFrame) -> DataFrame:
     """One payout per known rostered player of each paid team."""
-    teams = team_shares(named, parsed)
-    roster = _latest_rows(roster_rows(parsed), parsed, "team_players").select(
-        "TournamentId", "TournamentTeamId", "PlayerId", "CountryCode"
-    )
-    joined = teams.join(roster, ["TournamentId", "TournamentTeamId"])
-    return _payout_layout(joined.withColumns({"PrizeUSD": F.col("_share"), "Teamplay": F.lit(1)}))
+    return team_payout_rows(named, parsed).filter(F.col("_known")).drop("_known")
 
 
 def unknown_slot_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
-    """``u`` payouts per paid team, with no player, country ZZ and the same share.
-
-    ``array_repeat`` gives an empty array for 0, so teams without unknown
-    slots emit nothing.
-    """
-    teams = team_shares(named, parsed).filter(F.col("_u") > 0)
-    slots = teams.select("*", F.explode(F.array_repeat(F.lit(1), F.col("_u").cast("int"))).alias("_slot"))
-    return _payout_layout(
-        slots.withColumns(
-            {
-                "PlayerId": F.lit(None).cast("bigint"),
-                "CountryCode": F.lit(UNKNOWN_COUNTRY),
-                "PrizeUSD": F.col("_share"),
-                "Teamplay": F.lit(1),
-            }
-        )
-    )
+    """``u`` payouts per paid team, with no player, country ZZ and the same share."""
+    return team_payout_rows(named, parsed).filter(~F.col("_known")).drop("_known")
 
 
 def assemble_payouts(named: DataFrame, parsed: DataFrame) -> DataFrame:
     """Solo payouts, team shares and unknown slots in the 11-column payout layout."""
     return (
         solo_payouts(named, parsed)
-        .unionByName(team_prize_split(named, parsed))
-        .unionByName(unknown_slot_rows(named, parsed))
+        .unionByName(team_payout_rows(named, parsed).drop("_known"))
         .select(*PAYOUT_COLUMNS)
     )
 

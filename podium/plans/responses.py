@@ -68,7 +68,8 @@ class ResponseBuild:
 
     @cached_property
     def named(self) -> DataFrame:
-        return ingest.attach_game_name(self.current, self.lookup)
+        named = ingest.attach_game_name(self.current, self.lookup)
+        return session.materialize(named, "tournaments_named") if self._materialize else named
 
     def recent(self) -> DataFrame:
         return ingest.recent_filter(self.named, self.as_of, self.days)
