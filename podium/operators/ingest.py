@@ -268,16 +268,13 @@ def team_payout_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     # array_repeat gives an empty array for 0, so a team without unknown slots adds none.
     unknown = results.filter(F.col("_u") > 0).select(
-        "TournamentId",
-        "TournamentTeamId",
-        "_result",
+        "*",
         F.lit(None).cast("bigint").alias("PlayerId"),
         F.lit(UNKNOWN_COUNTRY).alias("CountryCode"),
         F.lit(False).alias("_known"),
         F.explode(F.array_repeat(F.lit(1), F.col("_u").cast("int"))).alias("_slot"),
     ).drop("_slot")
-    known = roster.join(results, ["TournamentId", "TournamentTeamId"])
-    slots = known.unionByName(unknown.join(results, ["TournamentId", "TournamentTeamId", "_result"]))
+    slots = roster.join(results, ["TournamentId", "TournamentTeamId"]).unionByName(unknown)
     # One window partition per paid team result: a team's slots never leave it.
     team = Window.partitionBy("TournamentId", "TournamentTeamId", "_result")
     slots = slots.withColumn("_k", F.sum(F.col("_known").cast("bigint")).over(team))

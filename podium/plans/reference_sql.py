@@ -539,7 +539,7 @@ teams AS (
          CAST(round(TRY_CAST(CAST(coalesce(CASE WHEN t.PrizeUSD <> 0 THEN t.PrizeUSD END, t.Prize, 0.0) AS VARCHAR) AS DECIMAL(38,10)), 6) * 1000000 AS HUGEINT) AS P6,
          coalesce(z.k, 0) AS k, coalesce(t.UnknownPlayerCount, 0) AS u, coalesce(z.k, 0) + coalesce(t.UnknownPlayerCount, 0) AS n
   FROM team_rows t JOIN latest l ON l.kind = 'team_results' AND t.response_id = l.response_id
-  LEFT JOIN sizes z ON z.TournamentId = t.TournamentId AND z.TournamentTeamId IS NOT DISTINCT FROM t.TournamentTeamId),
+  LEFT JOIN sizes z ON z.TournamentId = t.TournamentId AND z.TournamentTeamId = t.TournamentTeamId),
 shares AS (
   SELECT t.*, CAST({_SHARE} AS DECIMAL(14,2)) AS share, s.GameId, s.GameName, s.TournamentName, s.EndDate,
          s.ValorantRegion, s.ValorantStage

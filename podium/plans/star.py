@@ -41,8 +41,8 @@ class StarBuild:
         self.keep_unknown_slots = keep_unknown_slots
         self._materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return session.materialize(df) if self._materialize else df
+    def _keep(self, df: DataFrame, name: str, sort_by=()) -> DataFrame:
+        return session.materialize(df, name, sort_by) if self._materialize else df
 
     # typed loads
     @cached_property
@@ -122,11 +122,11 @@ class StarBuild:
 
     @cached_property
     def fact_tournament(self) -> DataFrame:
-        return self._keep(star.fact_tournament(self.tournaments_clean))
+        return self._keep(star.fact_tournament(self.tournaments_clean), "fact_tournament", ["TournamentId"])
 
     @cached_property
     def fact_player_result(self) -> DataFrame:
-        return self._keep(star.fact_player_result(self.payouts_clean))
+        return self._keep(star.fact_player_result(self.payouts_clean), "fact_player_result", ["EndDate", "GameId"])
 
     # reconciliation
     def reconciliation(self, fact_tournament=None, fact_player_result=None) -> DataFrame:
@@ -143,7 +143,8 @@ class StarBuild:
     @cached_property
     def _clean_fact(self) -> DataFrame:
         fp = self.fact_player_result
-        return self._keep(quality.exclude_unreconciled(fp, self.reconciliation(None, fp), self.tolerance))
+        clean = quality.exclude_unreconciled(fp, self.reconciliation(None, fp), self.tolerance)
+        return self._keep(clean, "clean_payout_fact", ["EndDate", "GameId"])
 
     def tables(self) -> dict[str, DataFrame]:
         return {

@@ -41,14 +41,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/podium/{job}/run-{uuid.uuid4().hex}"
 
 
-def materialize(df, job: str = "materialized"):
+def materialize(df, job: str = "materialized", sort_by=()):
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     This cuts lineage the way a reliable checkpoint does, but the plan runs
     only once (a checkpoint of an unpersisted plan computes it twice) and later
     readers get Parquet's column pruning and filter pushdown.
+
+    ``sort_by`` orders rows within each written file (no shuffle), so row-group
+    statistics let later range filters skip most of the file.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
-    df.write.mode("errorifexists").parquet(path)
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
