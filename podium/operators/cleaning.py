@@ -60,15 +60,22 @@ def first_in_load_order(df: DataFrame, keys, columns) -> DataFrame:
 
 
 LOAD_ORDER = "_load"
+# Row positions within one file stay below 2**40; the file's rank fills the bits above.
+_FILE_SHIFT = 2**40
 
 
 def with_load_order(df: DataFrame) -> DataFrame:
-    """Add ``_load``, a struct of file path and row position that orders rows as loaded.
+    """Add ``_load``, a ``bigint`` that orders rows as loaded: file rank, then row position.
 
-    It is a total order over the rows of a table, consistent with row ids, and
-    needs no numbering pass.
+    Files are ranked by path in a table of one row per input file (the same
+    listing the driver holds to plan the scan), broadcast into the scan. A
+    ``bigint`` key keeps the deduplications on hash aggregation.
     """
-    return df.withColumn(LOAD_ORDER, F.struct(F.col(LOAD_FILE), F.col(LOAD_POS))).drop(LOAD_FILE, LOAD_POS)
+    files = df.select(LOAD_FILE).distinct()
+    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy(LOAD_FILE)).cast("bigint"))
+    joined = df.join(F.broadcast(ranked), LOAD_FILE)
+    load = F.col("_file_rank") * F.lit(_FILE_SHIFT) + F.col(LOAD_POS)
+    return joined.withColumn(LOAD_ORDER, load).drop(LOAD_FILE, LOAD_POS, "_file_rank")
 
 
 def dedup_exact(df: DataFrame, columns=PAYOUT_COLUMNS, order: str = LOAD_ORDER) -> DataFrame:
