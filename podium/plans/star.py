@@ -206,9 +206,17 @@ def publish_star(build: StarBuild, root: str | None = None) -> PublishedStar:
     """
     spark = build.spark
     root = root or session.new_run_dir(spark, "star")
-    for name in ("dim_game", "dim_country", "fact_tournament"):
-        build.tables()[name].write.mode("errorifexists").parquet(f"{root}/{name}")
-    _write_fact(build.fact_player_result, f"{root}/fact_player_result")
+    # The cleaned staging tables feed two published tables each; compute them once.
+    payouts = build.payouts_clean.select(*PAYOUT_COLUMNS)
+    payouts.write.mode("errorifexists").parquet(f"{root}/staging_payouts_clean")
+    payouts = spark.read.schema(payouts.schema).parquet(f"{root}/staging_payouts_clean")
+    tournaments = build.tournaments_clean
+    tournaments.write.mode("errorifexists").parquet(f"{root}/staging_tournaments_clean")
+    tournaments = spark.read.schema(tournaments.schema).parquet(f"{root}/staging_tournaments_clean")
+    star.dim_game(build.games_clean, tournaments).write.mode("errorifexists").parquet(f"{root}/dim_game")
+    star.dim_country(payouts).write.mode("errorifexists").parquet(f"{root}/dim_country")
+    star.fact_tournament(tournaments).write.mode("errorifexists").parquet(f"{root}/fact_tournament")
+    _write_fact(star.fact_player_result(payouts), f"{root}/fact_player_result")
     snap = PublishedStar(spark, root)
     ft = snap.table("fact_tournament")
     fp = snap.table("fact_player_result")
