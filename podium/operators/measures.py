@@ -50,6 +50,22 @@ def _join_on(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def _stack(parts, keys) -> DataFrame:
+    """Put per-group results side by side by key, without a join.
+
+    Each input holds different columns for (a subset of) the same groups. The
+    parts are stacked and folded with ``max`` per key: every column is set in
+    one part only, and a NULL key is a group of its own, as with a null-safe
+    outer join. A grand total (one constant key) stays a keyed aggregation
+    instead of a nested-loop join of one-row tables.
+    """
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    values = [c for c in out.columns if c not in keys]
+    return out.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+
+
 def country_prizes(fact: DataFrame, by=()) -> DataFrame:
     """Prize per group and known country."""
     keys = _keys(by)
@@ -84,7 +100,7 @@ def core_measures(fact: DataFrame, by=(), n: int = 5) -> DataFrame:
         F.sum(F.when(F.col("_rank") <= n, F.col("prize"))).cast(CENT_SUM).alias("top5_prize"),
         F.sum(p * p).alias("_sq"),
     )
-    out = _join_on(totals, conc, keys)
+    out = _stack([totals, conc], keys)
     out = out.select(
         *keys,
         "total_prize",
