@@ -245,7 +245,22 @@ def solo_payouts(named: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def team_payout_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
+def _team_results(parsed: DataFrame) -> DataFrame:
+    """Team results of each tournament's latest valid response, keyed by team and result position."""
+    return _latest_rows(team_result_rows(parsed), parsed, "team_results").select(
+        "TournamentId",
+        "TournamentTeamId",
+        F.col("position").alias("_result"),
+        fallback_prize(F.col("PrizeUSD"), F.col("Prize")).alias("_prize"),
+        F.coalesce(F.col("UnknownPlayerCount"), F.lit(0)).cast("bigint").alias("_u"),
+    )
+
+
+def _team_side(named: DataFrame) -> DataFrame:
+    return _tournament_side(named).filter(F.col("Teamplay").isNotNull() & (F.col("Teamplay") != 0))
+
+
+def team_payout_rows(named: DataFrame, parsed: DataFrame, extra=()) -> DataFrame:
     """Every payout row of the team tournaments, known and unknown slots together.
 
     The slots of a team are its latest roster's players (``_known`` true) plus
@@ -255,14 +270,8 @@ def team_payout_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
     is paid ``prize / (k + u)``; teams with ``k + u = 0`` pay nothing, rostered
     teams without a result give nothing, and a NULL prize pays 0.
     """
-    side = _tournament_side(named).filter(F.col("Teamplay").isNotNull() & (F.col("Teamplay") != 0))
-    results = _latest_rows(team_result_rows(parsed), parsed, "team_results").select(
-        "TournamentId",
-        "TournamentTeamId",
-        F.col("position").alias("_result"),
-        fallback_prize(F.col("PrizeUSD"), F.col("Prize")).alias("_prize"),
-        F.coalesce(F.col("UnknownPlayerCount"), F.lit(0)).cast("bigint").alias("_u"),
-    )
+    side = _team_side(named)
+    results = _team_results(parsed)
     roster = _latest_rows(roster_rows(parsed), parsed, "team_players").select(
         "TournamentId", "TournamentTeamId", "PlayerId", F.col("CountryCode").cast("string"), F.lit(True).alias("_known")
     )
@@ -281,7 +290,69 @@ def team_payout_rows(named: DataFrame, parsed: DataFrame) -> DataFrame:
     paid = slots.withColumn("_share", even_share(F.col("_prize"), F.col("_k") + F.col("_u")))
     joined = paid.join(side.drop("Teamplay"), "TournamentId")
     return _payout_layout(
-        joined.withColumns({"PrizeUSD": F.col("_share"), "Teamplay": F.lit(1)}), extra=["_known"]
+        joined.withColumns({"PrizeUSD": F.col("_share"), "Teamplay": F.lit(1)}), extra=["_known", *extra]
+    )
+
+
+def team_split_audit(named: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each paid team result beside what its slots were paid.
+
+    One row per team result of a team tournament: the team prize in cents,
+    the known (rostered) and unknown slots, the summed slot payouts, the gap
+    and a flag when the gap exceeds half a cent per slot (or anything at all
+    when the team has no slot to pay). Result rows and their paid slots are
+    stacked and folded by team key, so a NULL team id is kept as its own team
+    and no join pairs them.
+    """
+    keys = ["TournamentId", "TournamentTeamId", "_result"]
+    side = _team_side(named).select("TournamentId", "GameId", "GameName")
+    results = _team_results(parsed).join(side, "TournamentId").select(
+        *keys,
+        "GameId",
+        "GameName",
+        to_cents(F.col("_prize")).alias("prize_usd"),
+        F.col("_u").alias("unknown_slots"),
+        F.lit(True).alias("_is_result"),
+    )
+    paid = (
+        team_payout_rows(named, parsed, extra=["TournamentTeamId", "_result"])
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.col("_known").cast("bigint")).alias("known_slots"),
+            F.sum("PrizeUSD").cast("decimal(24,2)").alias("paid_usd"),
+        )
+    )
+    folded = (
+        results.unionByName(paid, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.max("GameId").alias("GameId"),
+            F.max("GameName").alias("GameName"),
+            F.max("prize_usd").alias("prize_usd"),
+            F.max("unknown_slots").alias("unknown_slots"),
+            F.max("known_slots").alias("known_slots"),
+            F.max("paid_usd").alias("paid_usd"),
+            F.max("_is_result").alias("_is_result"),
+        )
+        .filter(F.col("_is_result"))
+    )
+    zero = F.lit(0).cast("decimal(24,2)")
+    known = F.coalesce(F.col("known_slots"), F.lit(0).cast("bigint"))
+    paid_usd = F.coalesce(F.col("paid_usd"), zero)
+    gap = (paid_usd - F.col("prize_usd")).cast("decimal(25,2)")
+    slots = known + F.col("unknown_slots")
+    return folded.select(
+        "TournamentId",
+        "GameId",
+        "GameName",
+        "TournamentTeamId",
+        F.col("_result").alias("position"),
+        "prize_usd",
+        known.alias("known_slots"),
+        "unknown_slots",
+        paid_usd.alias("paid_usd"),
+        gap.alias("gap_usd"),
+        (F.abs(gap) > slots.cast("decimal(20,0)") * F.lit(0.005).cast("decimal(4,3)")).alias("flagged"),
     )
 
 

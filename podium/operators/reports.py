@@ -267,3 +267,57 @@ def approx_reach(fact: DataFrame, by=("GameId",), rsd: float = 0.01) -> DataFram
             "countries_est"
         ),
     )
+
+
+def unknown_exposure(fact: DataFrame, by=GAME) -> DataFrame:
+    """Payout rows and prize paid to the unknown country (ZZ) per group, with their shares.
+
+    Unknown roster slots carry ZZ, so this sizes how much of each game the
+    country measures cannot place. One aggregation over the fact.
+    """
+    unknown = F.col("CountryCode") == UNKNOWN_COUNTRY
+    zero = F.lit(0).cast(CENT_SUM)
+    out = fact.groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("payouts"),
+        F.count(F.when(unknown, F.lit(1))).cast("bigint").alias("unknown_payouts"),
+        F.sum("PrizeUSD").cast(CENT_SUM).alias("prize"),
+        F.coalesce(F.sum(F.when(unknown, F.col("PrizeUSD"))).cast(CENT_SUM), zero).alias("unknown_prize"),
+    )
+    return out.withColumns(
+        {
+            "unknown_payout_share": safe_ratio(F.col("unknown_payouts"), F.col("payouts")),
+            "unknown_prize_share": safe_ratio(F.col("unknown_prize"), F.col("prize")),
+        }
+    )
+
+
+def player_leaders(fact: DataFrame, n: int = 25) -> DataFrame:
+    """The ``n`` named players with most prize, with their main country, payouts, tournaments and games.
+
+    Totals come from one aggregation by player. The main country is the
+    player's known country with most prize (ties by code; ZZ only when no
+    other is known); it is computed for the ``n`` leaders alone, by a
+    broadcast semi-join of their ``n`` ids into the fact.
+    """
+    players = fact.filter(F.col("PlayerId").isNotNull())
+    totals = players.groupBy("PlayerId").agg(
+        F.sum("PrizeUSD").cast(CENT_SUM).alias("prize"),
+        F.count(F.lit(1)).cast("bigint").alias("payouts"),
+        F.count_distinct("TournamentId").cast("bigint").alias("tournaments"),
+        F.count_distinct("GameId").cast("bigint").alias("games"),
+    )
+    order = [F.col("prize").desc_nulls_last(), F.col("PlayerId").asc()]
+    top = totals.orderBy(*order).limit(n)
+    top = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    per_country = (
+        players.join(F.broadcast(top.select("PlayerId")), "PlayerId", "left_semi")
+        .groupBy("PlayerId", "CountryCode")
+        .agg(F.sum("PrizeUSD").alias("_cprize"))
+    )
+    unplaced = F.col("CountryCode").isNull() | (F.col("CountryCode") == UNKNOWN_COUNTRY)
+    pick = Window.partitionBy("PlayerId").orderBy(
+        unplaced.asc(), F.col("_cprize").desc_nulls_last(), F.col("CountryCode").asc()
+    )
+    main = per_country.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
+    out = top.join(main.select("PlayerId", "CountryCode"), "PlayerId", "left")
+    return out.select("position", "PlayerId", "CountryCode", "prize", "payouts", "tournaments", "games")

@@ -476,3 +476,19 @@ def concentration_leaders(spark, root, as_of=REPORT_DATE, n=10):
     conc = views.game_concentration(views.game_country(_fact(spark, root), as_of, 365))
     top = views.leaderboard(conc, [F.col("hhi").desc_nulls_last()], n)
     return top.select("position", "GameId", "GameName", "top5_country_share", "hhi")
+
+
+def unknown_country_exposure(spark, root):
+    """Per game, payout rows and prize paid to the unknown country (ZZ) and their shares."""
+    return reports.unknown_exposure(_fact(spark, root))
+
+
+def player_earnings_leaders(spark, root, n=25):
+    """The players with most prize in the clean fact, with main country, tournaments and games."""
+    return reports.player_leaders(_fact(spark, root), n)
+
+
+def team_split_audit(spark, root):
+    """Each team result of the API responses beside the sum its slots were paid."""
+    b = _responses(spark, root)
+    return ingest.team_split_audit(b.named, b.parsed)

@@ -454,6 +454,38 @@ def _tag(labels) -> str:
 _REGIONS = ("EMEA", "Americas", "Pacific", "China")
 _STAGES = ("Kickoff", "Masters", "Champions", "Challengers", "Ascension", "Game Changers")
 
+# Per game: payouts and prize paid to the unknown country, with shares.
+UNKNOWN_COUNTRY_EXPOSURE_SQL = _with_extra(
+    """ux AS (
+  SELECT GameId, GameName, count(*) AS payouts, count(*) FILTER (WHERE CountryCode = 'ZZ') AS unknown_payouts,
+         CAST(sum(PrizeUSD) AS DECIMAL(24,2)) AS prize,
+         CAST(coalesce(sum(PrizeUSD) FILTER (WHERE CountryCode = 'ZZ'), 0) AS DECIMAL(24,2)) AS unknown_prize
+  FROM clean GROUP BY ALL)""",
+    """SELECT *, CASE WHEN payouts <> 0 THEN unknown_payouts / payouts END AS unknown_payout_share,
+       CASE WHEN prize <> 0 THEN CAST(unknown_prize AS DOUBLE) / CAST(prize AS DOUBLE) END AS unknown_prize_share
+FROM ux""",
+)
+
+# The 25 named players with most prize; main country = known country with most prize.
+PLAYER_EARNINGS_LEADERS_SQL = _with_extra(
+    """per_player AS (
+  SELECT PlayerId, CAST(sum(PrizeUSD) AS DECIMAL(24,2)) AS prize, count(*) AS payouts,
+         count(DISTINCT TournamentId) AS tournaments, count(DISTINCT GameId) AS games
+  FROM clean WHERE PlayerId IS NOT NULL GROUP BY ALL),
+leaders AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY prize DESC NULLS LAST, PlayerId) AS INTEGER) AS position
+  FROM per_player QUALIFY position <= 25),
+player_country AS (
+  SELECT PlayerId, CountryCode, sum(PrizeUSD) AS cprize FROM clean
+  WHERE PlayerId IN (SELECT PlayerId FROM leaders) GROUP BY ALL),
+main_country AS (
+  SELECT PlayerId, CountryCode FROM player_country
+  QUALIFY row_number() OVER (PARTITION BY PlayerId
+                             ORDER BY (CountryCode IS NULL OR CountryCode = 'ZZ'), cprize DESC NULLS LAST, CountryCode) = 1)""",
+    """SELECT position, l.PlayerId, m.CountryCode, prize, payouts, tournaments, games
+FROM leaders l LEFT JOIN main_country m ON m.PlayerId = l.PlayerId""",
+)
+
 # Splits a prize over n slots in integer micro-dollars, rounding half away from zero to cents.
 _SHARE = (
     "CAST(sign(P6) * ((abs(P6) + n * 5000) // (n * 10000)) AS DECIMAL(18,0)) / 100"
@@ -618,6 +650,28 @@ FROM q GROUP BY ALL
 """
 )
 
+# Each team result of a team tournament beside what its slots were paid.
+TEAM_SPLIT_AUDIT_SQL = _resp(
+    f"""
+, team_latest AS (
+  SELECT t.* FROM team_rows t JOIN latest l ON l.kind = 'team_results' AND t.response_id = l.response_id),
+audit AS (
+  SELECT t.TournamentId, s.GameId, s.GameName, t.TournamentTeamId, t.position,
+         {_CENTS.format(c="coalesce(CASE WHEN t.PrizeUSD <> 0 THEN t.PrizeUSD END, t.Prize, 0.0)")} AS prize_usd,
+         coalesce(z.k, 0) AS known_slots, CAST(coalesce(t.UnknownPlayerCount, 0) AS BIGINT) AS unknown_slots,
+         CAST(round(TRY_CAST(CAST(coalesce(CASE WHEN t.PrizeUSD <> 0 THEN t.PrizeUSD END, t.Prize, 0.0) AS VARCHAR) AS DECIMAL(38,10)), 6) * 1000000 AS HUGEINT) AS P6,
+         coalesce(z.k, 0) + coalesce(t.UnknownPlayerCount, 0) AS n
+  FROM team_latest t JOIN side s ON s.TournamentId = t.TournamentId
+  LEFT JOIN sizes z ON z.TournamentId = t.TournamentId AND z.TournamentTeamId = t.TournamentTeamId
+  WHERE s.Teamplay IS NOT NULL AND s.Teamplay <> 0),
+paid AS (
+  SELECT *, CASE WHEN n > 0 THEN CAST(n * {_SHARE} AS DECIMAL(24,2)) ELSE CAST(0 AS DECIMAL(24,2)) END AS paid_usd FROM audit)
+SELECT TournamentId, GameId, GameName, TournamentTeamId, position, prize_usd, known_slots, unknown_slots, paid_usd,
+       CAST(paid_usd - prize_usd AS DECIMAL(25,2)) AS gap_usd, abs(paid_usd - prize_usd) > n * 0.005 AS flagged
+FROM paid
+"""
+)
+
 def all_queries() -> dict[str, str]:
     """Every reference query by the name of the job it states."""
     out = {}

@@ -355,3 +355,96 @@ def test_repartitioning_changes_no_result(spark, small_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+FACT_SCHEMA = (
+    "TournamentId bigint, GameId bigint, GameName string, TournamentName string, EndDate date, PlayerId bigint, "
+    "CountryCode string, PrizeUSD decimal(14,2), Teamplay tinyint, ValorantRegion string, ValorantStage string"
+)
+
+
+def player_fact(spark, rows):
+    """Rows of (TournamentId, GameId, PlayerId, CountryCode, prize)."""
+    full = [
+        (t, g, f"G{g}", "T", D(2025, 8, 1), p, c, None if prize is None else Decimal(prize), 0, None, None)
+        for t, g, p, c, prize in rows
+    ]
+    return spark.createDataFrame(full, FACT_SCHEMA)
+
+
+def test_unknown_exposure(spark):
+    fact = player_fact(
+        spark,
+        [(1, 1, 1, "US", "10"), (1, 1, None, "ZZ", "30"), (2, 1, None, "ZZ", "0"), (3, 2, 2, "DE", "5"), (3, 2, 3, "DE", None)],
+    )
+    got = {r["GameId"]: r.asDict() for r in reports.unknown_exposure(fact).collect()}
+    assert (got[1]["payouts"], got[1]["unknown_payouts"], got[1]["prize"], got[1]["unknown_prize"]) == (3, 2, Decimal("40.00"), Decimal("30.00"))
+    assert got[1]["unknown_prize_share"] == pytest.approx(0.75)
+    assert got[1]["unknown_payout_share"] == pytest.approx(2 / 3)
+    assert (got[2]["unknown_payouts"], got[2]["unknown_prize"], got[2]["unknown_prize_share"]) == (0, Decimal("0.00"), 0.0)
+
+
+def test_player_leaders_main_country_and_ties(spark):
+    fact = player_fact(
+        spark,
+        [
+            # Player 1 earns most under ZZ, but a known country wins the main-country pick.
+            (1, 1, 1, "US", "50"), (2, 2, 1, "ZZ", "100"),
+            # Players 2 and 4 tie on prize; the lower id ranks first. Player 2 ties DE/FR.
+            (3, 1, 2, "FR", "30"), (4, 1, 2, "DE", "30"),
+            (5, 3, 4, "KR", "60"),
+            (6, 1, 3, "ZZ", "5"),
+            # Unknown slots have no player and never lead.
+            (7, 1, None, "ZZ", "500"),
+        ],
+    )
+    got = [tuple(r) for r in reports.player_leaders(fact, 3).orderBy("position").collect()]
+    assert got == [
+        (1, 1, "US", Decimal("150.00"), 2, 2, 2),
+        (2, 2, "DE", Decimal("60.00"), 2, 2, 1),
+        (3, 4, "KR", Decimal("60.00"), 1, 1, 1),
+    ]
+    only_zz = {r["PlayerId"]: r["CountryCode"] for r in reports.player_leaders(fact, 10).collect()}
+    assert only_zz[3] == "ZZ" and len(only_zz) == 4
+
+
+def test_team_split_audit(spark):
+    t = named(
+        spark,
+        [
+            (1, 7, "G", "Cup", None, "2025-09-01", "Online", 1, 1000.0),
+            (2, 7, "G", "Cup", None, "2025-09-01", "Online", 1, 300.0),
+            (3, 7, "G", "Solo Cup", None, "2025-09-01", "Online", 0, 70.0),
+        ],
+    )
+    # Made-up results: team 10 fully paid, team 11 split in thirds, team 12 only unknown slots,
+    # team 13 with nobody to pay, a result without a team id, and a solo event that is not audited.
+    body_1 = '[{"TournamentTeamId": 10, "PrizeUSD": 1000, "UnknownPlayerCount": 2}]'
+    body_2 = (
+        '[{"TournamentTeamId": 11, "PrizeUSD": 0, "Prize": 100}, {"TournamentTeamId": 12, "PrizeUSD": 90, "UnknownPlayerCount": 2},'
+        ' {"TournamentTeamId": 13, "PrizeUSD": 90}, {"PrizeUSD": 10, "UnknownPlayerCount": 1}]'
+    )
+    roster_1 = "[" + ", ".join(f'{{"TournamentTeamId": 10, "PlayerId": {p}, "CountryCode": "de"}}' for p in (1, 2, 3)) + "]"
+    roster_2 = "[" + ", ".join(f'{{"TournamentTeamId": 11, "PlayerId": {p}, "CountryCode": "us"}}' for p in (4, 5, 6)) + "]"
+    df = responses(
+        spark,
+        [
+            ("team_results", 1, body_1),
+            ("team_players", 1, roster_1),
+            ("team_results", 2, body_2),
+            ("team_players", 2, roster_2),
+            ("solo_results", 3, '[{"PlayerId": 9, "CountryCode": "kr", "PrizeUSD": 70}]'),
+        ],
+    )
+    audit = ingest.team_split_audit(t, R.parse_responses(df))
+    got = {
+        (r["TournamentId"], r["TournamentTeamId"]): (r["prize_usd"], r["known_slots"], r["unknown_slots"], r["paid_usd"], r["gap_usd"], r["flagged"])
+        for r in audit.collect()
+    }
+    assert got == {
+        (1, 10): (Decimal("1000.00"), 3, 2, Decimal("1000.00"), Decimal("0.00"), False),
+        (2, 11): (Decimal("100.00"), 3, 0, Decimal("99.99"), Decimal("-0.01"), False),
+        (2, 12): (Decimal("90.00"), 0, 2, Decimal("90.00"), Decimal("0.00"), False),
+        (2, 13): (Decimal("90.00"), 0, 0, Decimal("0.00"), Decimal("-90.00"), True),
+        (2, None): (Decimal("10.00"), 0, 1, Decimal("10.00"), Decimal("0.00"), False),
+    }
