@@ -478,9 +478,13 @@ def concentration_leaders(spark, root, as_of=REPORT_DATE, n=10):
     return top.select("position", "GameId", "GameName", "top5_country_share", "hhi")
 
 
-def unknown_country_exposure(spark, root):
-    """Per game, payout rows and prize paid to the unknown country (ZZ) and their shares."""
-    return reports.unknown_exposure(_fact(spark, root))
+def unknown_country_exposure(spark, root, as_of=REPORT_DATE, days=365):
+    """Per game over the last ``days`` days, payout rows and prize paid to the unknown country (ZZ).
+
+    The window is the one the country views use, so the shares say how much
+    of each game's prize those views cannot place.
+    """
+    return reports.unknown_exposure(views.since(_fact(spark, root), as_of, days))
 
 
 def player_earnings_leaders(spark, root, n=25):

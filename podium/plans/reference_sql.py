@@ -454,13 +454,13 @@ def _tag(labels) -> str:
 _REGIONS = ("EMEA", "Americas", "Pacific", "China")
 _STAGES = ("Kickoff", "Masters", "Champions", "Challengers", "Ascension", "Game Changers")
 
-# Per game: payouts and prize paid to the unknown country, with shares.
+# Per game over the last 365 days: payouts and prize paid to the unknown country, with shares.
 UNKNOWN_COUNTRY_EXPOSURE_SQL = _with_extra(
     """ux AS (
   SELECT GameId, GameName, count(*) AS payouts, count(*) FILTER (WHERE CountryCode = 'ZZ') AS unknown_payouts,
          CAST(sum(PrizeUSD) AS DECIMAL(24,2)) AS prize,
          CAST(coalesce(sum(PrizeUSD) FILTER (WHERE CountryCode = 'ZZ'), 0) AS DECIMAL(24,2)) AS unknown_prize
-  FROM clean GROUP BY ALL)""",
+  FROM recent GROUP BY ALL)""",
     """SELECT *, CASE WHEN payouts <> 0 THEN unknown_payouts / payouts END AS unknown_payout_share,
        CASE WHEN prize <> 0 THEN CAST(unknown_prize AS DOUBLE) / CAST(prize AS DOUBLE) END AS unknown_prize_share
 FROM ux""",
