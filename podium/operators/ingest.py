@@ -8,7 +8,7 @@ known and unknown roster slots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -264,17 +264,29 @@ def team_payout_rows(named: DataFrame, parsed: DataFrame, extra=()) -> DataFrame
     """Every payout row of the team tournaments, known and unknown slots together.
 
     The slots of a team are its latest roster's players (``_known`` true) plus
-    ``UnknownPlayerCount`` generated unknown slots; they meet the team results
-    in one join. ``k`` is counted over the team's known slots with a window
-    partitioned by team, so a team's rows never leave its partition. Each slot
-    is paid ``prize / (k + u)``; teams with ``k + u = 0`` pay nothing, rostered
-    teams without a result give nothing, and a NULL prize pays 0.
+    ``UnknownPlayerCount`` generated unknown slots. Roster sizes ``k`` come
+    from an aggregation, which combines map-side, so even a team holding a
+    large share of all slots is never gathered into one task; the one-row-per-
+    result share is then joined to the roster and copied into the unknown
+    slots. Each slot is paid ``prize / (k + u)``; teams with ``k + u = 0`` pay
+    nothing, rostered teams without a result give nothing, and a NULL prize
+    pays 0.
     """
+    team = ["TournamentId", "TournamentTeamId"]
     side = _team_side(named)
-    results = _team_results(parsed)
     roster = _latest_rows(roster_rows(parsed), parsed, "team_players").select(
-        "TournamentId", "TournamentTeamId", "PlayerId", F.col("CountryCode").cast("string"), F.lit(True).alias("_known")
+        *team, "PlayerId", F.col("CountryCode").cast("string"), F.lit(True).alias("_known")
     )
+    sizes = roster.groupBy(*team).agg(F.count(F.lit(1)).cast("bigint").alias("_k"))
+    slots_n = F.col("_k") + F.col("_u")
+    results = (
+        _team_results(parsed)
+        .join(sizes, team, "left")
+        .withColumn("_k", F.coalesce(F.col("_k"), F.lit(0).cast("bigint")))
+        .filter(slots_n > 0)
+        .withColumn("_share", even_share(F.col("_prize"), slots_n))
+    )
+    known = roster.join(results, team)
     # array_repeat gives an empty array for 0, so a team without unknown slots adds none.
     unknown = results.filter(F.col("_u") > 0).select(
         "*",
@@ -283,12 +295,7 @@ def team_payout_rows(named: DataFrame, parsed: DataFrame, extra=()) -> DataFrame
         F.lit(False).alias("_known"),
         F.explode(F.array_repeat(F.lit(1), F.col("_u").cast("int"))).alias("_slot"),
     ).drop("_slot")
-    slots = roster.join(results, ["TournamentId", "TournamentTeamId"]).unionByName(unknown)
-    # One window partition per paid team result: a team's slots never leave it.
-    team = Window.partitionBy("TournamentId", "TournamentTeamId", "_result")
-    slots = slots.withColumn("_k", F.sum(F.col("_known").cast("bigint")).over(team))
-    paid = slots.withColumn("_share", even_share(F.col("_prize"), F.col("_k") + F.col("_u")))
-    joined = paid.join(side.drop("Teamplay"), "TournamentId")
+    joined = known.unionByName(unknown).join(side.drop("Teamplay"), "TournamentId")
     return _payout_layout(
         joined.withColumns({"PrizeUSD": F.col("_share"), "Teamplay": F.lit(1)}), extra=["_known", *extra]
     )
