@@ -8,7 +8,7 @@ so later steps can break ties without ``monotonically_increasing_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
@@ -47,9 +47,15 @@ def read_csv_table(spark: SparkSession, path: str, schema, multiline: bool = Tru
         .csv(path)
     )
     df = df.select("*", F.col("_metadata.file_path").alias(LOAD_FILE), F.monotonically_increasing_id().alias("_seq"))
-    # Rows of one file are contiguous and in order within its split; number them per file.
-    w = Window.partitionBy(LOAD_FILE).orderBy("_seq")
-    return df.withColumn(LOAD_POS, F.row_number().over(w) - 1).drop("_seq")
+    # Rows of one file are contiguous and in order within its split, so a row's
+    # position is its id minus the file's first id: one small per-file
+    # aggregation, joined back, instead of shuffling and sorting every row.
+    firsts = df.groupBy(LOAD_FILE).agg(F.min("_seq").alias("_first"))
+    return (
+        df.join(firsts, LOAD_FILE)
+        .withColumn(LOAD_POS, F.col("_seq") - F.col("_first"))
+        .drop("_seq", "_first")
+    )
 
 
 def tournaments_typed(raw: DataFrame) -> DataFrame:

@@ -448,3 +448,17 @@ def test_team_split_audit(spark):
         (2, 13): (Decimal("90.00"), 0, 0, Decimal("0.00"), Decimal("-90.00"), True),
         (2, None): (Decimal("10.00"), 0, 1, Decimal("10.00"), Decimal("0.00"), False),
     }
+
+
+def test_csv_load_position_per_file(spark, tmp_path):
+    from podium.sources.staged import LOAD_FILE, LOAD_POS, read_csv_table
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Three made-up files; one value holds a quoted line break, which must not split a row.
+    (folder / "a.csv").write_text('k,v\n1,x\n2,"two\nlines"\n3,z\n')
+    (folder / "b.csv").write_text("k,v\n10,p\n11,q\n")
+    (folder / "c.csv").write_text("k,v\n")
+    df = read_csv_table(spark, str(folder), "k int, v string")
+    got = sorted((r[LOAD_FILE].rsplit("/", 1)[-1], r[LOAD_POS], r["k"]) for r in df.collect())
+    assert got == [("a.csv", 0, 1), ("a.csv", 1, 2), ("a.csv", 2, 3), ("b.csv", 0, 10), ("b.csv", 1, 11)]
