@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import packing, tokens
+from podium.llm import ngram_join, packing, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +27,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens per document, and whether they exceed a 512-token context."""
     counts = tokens.token_counts(_documents(spark, root), _tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 85 % alike."""
+    return ngram_join.similar_texts(_documents(spark, root), words=4, percent=85)
