@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import ngram_join, packing, tokens
+from podium.llm import language_id, ngram_join, packing, secret_scan, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +32,26 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 % alike."""
     return ngram_join.similar_texts(_documents(spark, root), words=4, percent=85)
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts of the base kinds, their digest and all spans."""
+    found = secret_scan.find_secrets(_documents(spark, root))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base_spans = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *map(count, base), F.sha2(joined(base_spans), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of the labelled ones."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    samples = language_id.labelled_samples(docs.filter(~held_out))
+    return language_id.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

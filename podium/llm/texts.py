@@ -24,6 +24,15 @@ def byte_slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4_000_000) ->
         start = end
 
 
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts, one after another, and each text's size; null is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
 def lanes(values: np.ndarray, lengths: np.ndarray, width: int, pad: int) -> tuple[np.ndarray, np.ndarray]:
     """Lay consecutive sequences out in rows of ``width`` values.
 
