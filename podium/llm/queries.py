@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, ngram_join, packing, secret_scan, tokens
+from podium.llm import language_id, ngram_join, packing, quality, secret_scan, tokens, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +55,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     samples = language_id.labelled_samples(docs.filter(~held_out))
     return language_id.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.quality_rules(_documents(spark, root)).drop("clean_text")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(*toxicity.labelled_texts(docs.join(labels.filter(~held_out), "doc_id"), "toxic"))
+    return toxicity.toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
