@@ -17,53 +17,74 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie policy",
     "use of cookies", "accept cookies", "lorem ipsum", "enable javascript", "click here", "sign up for", "subscribe to",
 )
-#: Characters that separate the entries of a menu.
-_SEPARATORS = r"[|•·»>]"
+#: Characters that stand between the entries of a menu, or for words in decorated and broken text.
+_SYMBOLS = r"[|•·»<>#*$%&{}=~^\\]"
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
 def words_of(text: Column) -> Column:
     """The words between ASCII white space, in order."""
-    return F.filter(F.split(text, _SPACE), lambda w: w != "")
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def repeated_words(words: Column) -> Column:
-    """How many words stand in a three-word window that the text has at least twice."""
+    """How many words stand in a three-word window that the text has at least twice.
+
+    Sorted hashes single out the windows that may be repeated; only those are
+    then compared as text.
+    """
+    place_bits = 30  # of each sorted number; the rest is the window's hash
 
     def covered(places: Column) -> Column:
         # Each repeated window covers the words from its own place up to the next repeated one's, three at most.
         following = F.concat(F.slice(places, 2, F.size(places)), F.array(F.lit(1 << 30)))
-        return F.aggregate(F.zip_with(places, following, lambda a, b: F.least(b - a, F.lit(3))), F.lit(0), lambda total, n: total + n)
-
-    def repeated(windows: Column) -> Column:
-        same = lambda i, j: F.get(windows, i)["window"] == F.get(windows, j)["window"]
-        found = F.filter(windows, lambda w, i: F.coalesce(same(i, i - 1), F.lit(False)) | F.coalesce(same(i, i + 1), F.lit(False)))
-        return _let(F.array_sort(F.transform(found, lambda w: w["place"])), covered)
-
-    def windows(w: Column) -> Column:
-        each = F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.struct(F.concat_ws(" ", F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("window"), i.alias("place")),
+        reach = F.zip_with(places, following, lambda a, b: F.when(a.isNull(), 0).otherwise(F.least(b - a, F.lit(3))))
+        return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
+
+    def alike(values: Column, part) -> Column:
+        """The values of which a neighbour has the same ``part``."""
+        same = lambda v, i: F.coalesce(part(v) == part(F.get(values, i)), F.lit(False))
+        return F.filter(values, lambda v, i: same(v, i - 1) | same(v, i + 1))
+
+    def count(w: Column) -> Column:
+        def window(i: Column) -> list[Column]:
+            return [F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)]
+
+        def exact(maybe: Column) -> Column:
+            place = lambda v: v.bitwiseAND(F.lit((1 << place_bits) - 1)).cast("int")
+            texts = F.transform(maybe, lambda v: F.struct(F.concat_ws(" ", *window(place(v))).alias("window"), place(v).alias("place")))
+            repeated = let(F.sort_array(texts), lambda t: alike(t, lambda v: v["window"]))
+            return let(F.sort_array(F.transform(repeated, lambda v: v["place"])), covered)
+
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.shiftleft(F.xxhash64(*window(i)), place_bits).bitwiseOR(i.cast("long"))
         )
-        return F.when(F.size(w) >= 3, _let(F.sort_array(each), repeated)).otherwise(0)
+        maybe = let(F.sort_array(hashes), lambda h: alike(h, lambda v: F.shiftright(v, place_bits)))
+        return F.when(F.size(w) >= 3, let(maybe, lambda m: F.when(F.size(m) > 0, exact(m)).otherwise(0))).otherwise(0)
 
-    return _let(words, windows)
+    return let(words, count)
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is text: no boilerplate, no menu, and letters rather than symbols.
+    """Whether a line is text: no boilerplate phrase, and fewer than one symbol or separator to four words.
 
-    Short lines without closing punctuation may be headings or verse and stay.
+    One or two symbols never fail a line. Short lines without closing
+    punctuation may be headings or verse and stay.
     """
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    menu = F.regexp_count(line, F.lit(_SEPARATORS)) * 4 >= F.size(F.split(F.trim(line), _SPACE))
-    menu &= F.regexp_count(line, F.lit(_SEPARATORS)) >= 3
-    symbols = F.regexp_count(line, F.lit(r"[^\p{L}\p{M}\p{N}\s]")) * 10 > F.length(line) * 3
-    return ~(boilerplate | menu | symbols)
+
+    def boilerplate(lower: Column) -> Column:
+        found = lower.contains(BOILERPLATE[0])
+        for phrase in BOILERPLATE[1:]:
+            found |= lower.contains(phrase)
+        return found
+
+    symbols = F.regexp_count(line, F.lit(_SYMBOLS))
+    decorated = (symbols >= 3) & (symbols * 4 >= F.size(F.split(F.trim(line), _SPACE)))
+    return ~(let(F.lower(line), boilerplate) | decorated)
 
 
 def quality_rules(
@@ -78,21 +99,37 @@ def quality_rules(
     ``most_lost`` percent of its characters. A null or empty text has no words,
     so it is rejected; its clean text is empty. Repeated rows are judged alike.
     """
+    return _judged(docs, F.col(id), text, least_words, most_repeated, most_lost)
+
+
+def clean_documents(
+    docs: DataFrame, least_words: int = 50, most_repeated: int = 50, most_lost: int = 30, text: str = "text"
+) -> DataFrame:
+    """The documents that pass the quality rules, with all their columns and the cleaned text."""
+    judged = _judged(docs, F.struct("*").alias("document"), text, least_words, most_repeated, most_lost)
+    own = [F.col("clean_text").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns]
+    return judged.filter("kept").select(*own)
+
+
+def _judged(docs: DataFrame, carried: Column, text: str, least_words: int, most_repeated: int, most_lost: int) -> DataFrame:
+    """Measures and verdict of every row, behind one column that is carried along."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id), whole.alias("text")).select(id, "text", words_of(F.col("text")).alias("words"), F.split("text", "\n").alias("lines"))
+    rows = docs.select(carried, whole.alias("_text"))
+    name = rows.columns[0]
+    rows = rows.select(name, "_text", words_of(F.col("_text")).alias("words"), F.split("_text", "\n").alias("lines"))
     with_word = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = rows.select(
-        id,
-        "text",
+        name,
+        F.length("_text").alias("_length"),
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", _SPACE, "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _let(with_word, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        let(with_word, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    lost = 100 * (F.length("text") - F.length("clean_text")) > most_lost * F.length("text")
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).select(
-        id, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text"
+    lost = 100 * (F.col("_length") - F.length("clean_text")) > most_lost * F.col("_length")
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).drop("_length").select(
+        name, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text"
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, ngram_join, packing, quality, secret_scan, tokens, toxicity
+from podium.llm import language_id, mixing, ngram_join, packing, quality, secret_scan, tokens, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +69,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(*toxicity.labelled_texts(docs.join(labels.filter(~held_out), "doc_id"), "toxic"))
     return toxicity.toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every use of a document in the flattest mix of sources that repeats none more than four times."""
+    docs = _documents(spark, root).select("doc_id", "source", "text")
+    return mixing.mixed(docs, most_repeats=4.0).select("doc_id", "source", "copy", "mix_order")
