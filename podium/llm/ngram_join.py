@@ -11,11 +11,11 @@ reaches a threshold. The join has five steps:
    ones are indexed in pairs, for which the prefix is a little longer.
 4. The classes under one index entry are each verified against one of them, and
    linked classes are merged into components.
-5. Only entries that still hold several components are looked at again: classes
-   of different components are verified unless their counts of shared shingles
-   already rule a link out.
+5. Only where classes compared with the same one still lie in several components
+   are they compared with each other, block by block, unless their counts of
+   shared shingles already rule a link out.
 
-Steps 4 and 5 find every component exactly without pairing up a group of copies.
+Steps 4 and 5 find every component exactly and never list the pairs of a group.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _dealt_shingles(rows: DataFrame, words: int, parts: int) -> DataFrame:
         keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         none = pa.nulls(len(sets), pa.binary())
-        home = pa.array(np.frombuffer(b"".join(keys), "<u4")[::4] % parts, pa.int32())
+        home = pa.array(np.arange(len(sets)) % parts, pa.int32())
         yield pa.RecordBatch.from_arrays([home, batch.column("id"), pa.array(keys, pa.binary()), pa.array(sizes), none, none], schema.names)
         shingles = np.concatenate(sets)
         owner = np.repeat(np.arange(len(sets)), sizes)
@@ -316,23 +316,62 @@ def _star_pairs(entries: DataFrame) -> DataFrame:
     return entries.join(centres, "entry").select(F.col("node").alias("a"), "b").filter("a != b").distinct()
 
 
-def _open_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components under one entry that could still link.
+def _open_groups(pairs: DataFrame, entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Members of several components that were compared with the same class, and could still link.
 
     A link needs ``common`` >= percent / (100 + percent) of both sizes together,
-    and no pair has more in common than either side shares with anyone.
+    which rules out members whose shared shingles are too few even for the
+    smallest of the others.
     """
-    labelled = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = entries.select(F.col("node").alias("a"), "n", "common").distinct()
+    members = pairs.join(sizes, "a").join(labels.withColumnRenamed("node", "a"), "a", "left")
+    members = members.select("b", F.col("a").alias("node"), "n", "common", F.coalesce("component", "a").alias("component"))
     reach = (100 + percent) * F.col("common") - percent * F.col("n")  # at most percent * the partner's size
     for _ in range(2):  # the second time without those that the first has ruled out
-        state = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
-        state = state.filter("low < high")
-        labelled = labelled.select("entry", "node", "n", "common", "component").join(state, "entry").filter(reach >= percent * F.col("least"))
-    left = labelled.select("entry", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "common", "component")))
-    right = labelled.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "common", "component")))
-    possible = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = left.join(right, "entry").filter((F.col("component_a") < F.col("component_b")) & possible)
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        state = members.groupBy("b").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.sum("common").alias("held")
+        )
+        members = members.select("b", "node", "n", "common", "component").join(state.filter("low < high"), "b").filter(reach >= percent * F.col("least"))
+    return members
+
+
+def _links_across(members: DataFrame, sets: DataFrame, percent: int, held_at_once: int = 1_000_000) -> DataFrame:
+    """Links ``a, b`` that join the components within each open group.
+
+    A group is cut into blocks of about ``held_at_once`` shingles, and each task
+    compares two blocks. It returns links only where they join components, so
+    fewer than it has members.
+    """
+    blocks = F.ceil(F.col("held") / held_at_once).cast("int")
+    mine = F.pmod(F.hash("node"), blocks)
+    members = members.select("b", "node", "n", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    members = members.join(sets.select("node", F.col("shared.shingle").alias("shingles")), "node")
+    members = members.withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, n, label = (group.column(c).to_numpy().copy() for c in ("node", "n", "component"))
+        lists = group.column("shingles").chunk(0)
+        starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        _, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        ends = np.append(starts[1:], len(code))
+        names, sizes = np.unique(label, return_counts=True)
+        links = []
+        for x in np.flatnonzero(label != names[sizes.argmax()]):  # every pair across components has a member outside the largest
+            if (label == label[0]).all():
+                break
+            own = np.zeros(code.max() + 1, np.int32)
+            own[code[starts[x] : ends[x]]] = 1
+            common = np.add.reduceat(own[code], starts)
+            linked = 100 * common >= percent * (n + n[x] - common)
+            for y in np.flatnonzero(linked & (label != label[x])):
+                if label[y] != label[x]:
+                    links.append((node[x], node[y]))
+                    label[label == label[y]] = label[x]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return members.select("b", "low", "high", "node", "n", "component", "shingles").groupBy("b", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def similar_texts(
@@ -360,9 +399,10 @@ def similar_texts(
     )
     sets = materialize(sets, "ngram_join")
     entries = materialize(_index_entries(sets, percent, frequent), "ngram_join")
-    links = materialize(_verified(_star_pairs(entries), sets, percent), "ngram_join")
+    pairs = materialize(_star_pairs(entries), "ngram_join")
+    links = materialize(_verified(pairs, sets, percent), "ngram_join")
     labels = connected_components(links)
-    more = materialize(_verified(_open_pairs(entries, labels, percent), sets, percent), "ngram_join")
+    more = materialize(_links_across(_open_groups(pairs, entries, labels, percent), sets, percent), "ngram_join")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
     classes = labels.join(sets.select("node", "key"), "node").select("key", "component")
