@@ -54,13 +54,15 @@ def token_pieces(
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 out = []
-                for row, ids in enumerate(encoder.ids(part.column("text"))):
-                    ids += end
-                    n = len(ids) // 4
+                ids, lengths = encoder.ids(part.column("text"))
+                ends = np.cumsum(lengths)
+                for row, (a, b) in enumerate(zip((ends - lengths).tolist(), ends.tolist())):
+                    own = ids[a:b].tobytes() + end
+                    n = b - a + 1
                     start, stop = 0, n % capacity or min(n, capacity)
                     piece = 0
                     while start < n:
-                        out.append((row, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                        out.append((row, piece, start, stop - start, zlib.crc32(own[4 * start : 4 * stop])))
                         start, stop, piece = stop, stop + capacity, piece + 1
                 row, piece, start, length, crc = np.array(out, np.int64).reshape(-1, 5).T
                 arrays = [part.column("id").take(pa.array(row)), pa.array(piece.astype(np.int32))]
@@ -127,13 +129,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096
     """Assign every row of ``pieces`` a ``sequence_id`` and an ``offset`` in it.
 
     ``pieces`` has a ``length`` column (1 to ``capacity``); its other columns
-    are returned as they are, except earlier ``sequence_id``, ``offset``,
-    ``lower_bound`` and ``settled`` columns, which are replaced. A task holds
+    are returned as they are, except earlier ``sequence_id``, ``offset`` and
+    ``settled`` columns, which are replaced. A task holds
     the pieces of about ``bins_per_partition`` sequences. Up to ``exchanges``
     times, partitions that miss their lower bound exchange the pieces of their
     unfilled sequences.
     """
-    pieces = pieces.drop("sequence_id", "offset", "lower_bound", "settled")
+    pieces = materialize(pieces.drop("sequence_id", "offset", "settled"), "packing")
     names = pieces.columns
     schema = T.StructType(
         [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("settled", T.BooleanType())]

@@ -8,7 +8,9 @@ and a piece that occurs again is looked up instead of encoded.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -27,11 +29,39 @@ _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _SPACE_BESIDE_WHITE = f" {_WHITE}|{_WHITE} |^ | $"
 
 
+#: How byte-level tokenizers of this family split a text before merging.
+_PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _ranked(tokenizer_json: str):
+    """The same vocabulary for ``tiktoken``, several times faster on short pieces, or None.
+
+    Only a plain byte-level tokenizer whose merges are ranked as their ids can
+    be expressed so.
+    """
+    import tiktoken
+
+    spec = json.loads(tokenizer_json)
+    model, before = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = model.get("type") == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True)
+    if not plain or before.get("add_prefix_space") or spec.get("normalizer") or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    merged = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    ids = [model["vocab"].get("".join(pair)) for pair in merged]
+    if None in ids or ids != sorted(ids) or (ids and ids[0] < 256):
+        return None
+    # Printable bytes stand for themselves in the vocabulary, the others for characters from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printable}))}
+    special = {t["content"] for t in spec.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("pieces", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+
+
 class PieceEncoder:
     """Exact token ids of texts under one byte-level tokenizer file.
 
-    ``memo_pieces`` bounds how many encoded pieces a worker remembers; the memo
-    starts anew when it is full.
+    A worker remembers the ``memo_pieces`` to twice as many pieces it has used last.
     """
 
     def __init__(self, tokenizer_json: str, memo_pieces: int = 400_000):
@@ -40,7 +70,10 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ranked = _ranked(tokenizer_json)
+        self._special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._memo_pieces = memo_pieces
 
     def _encode(self, text: str) -> bytes:
@@ -55,17 +88,34 @@ class PieceEncoder:
         cuts = np.searchsorted(starts, ends)
         return [ids[a:b].tobytes() for a, b in zip(np.concatenate([[0], cuts[:-1]]), cuts)]
 
+    def _is_plain(self, piece: str) -> bool:
+        """Latin text, on whose letters all versions of Unicode agree, and no special token."""
+        return (piece.isascii() or max(piece) < "\u0250") and not any(t in piece for t in self._special)
+
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         if len(self._memo) > self._memo_pieces:
-            self._memo.clear()
-        found = list(map(self._memo.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for a in range(0, len(new), 20_000):
-            part = new[a : a + 20_000]
+            self._memo, self._older = {}, self._memo
+        memo, older = self._memo, self._older
+        found = list(map(memo.get, pieces))
+        left = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                piece = pieces[i]
+                ids = older.get(piece)
+                if ids is None and self._ranked and self._is_plain(piece):
+                    ids = array("I", self._ranked.encode_ordinary(" " + piece)).tobytes()
+                if ids is None:
+                    left.append(i)
+                    continue
+                found[i] = ids
+                if len(piece) <= 40:
+                    memo[piece] = ids
+        for a in range(0, len(left), 20_000):
+            part = left[a : a + 20_000]
             for i, ids in zip(part, self._encode_after_space([pieces[i] for i in part])):
                 found[i] = ids
                 if len(pieces[i]) <= 40:
-                    self._memo[pieces[i]] = ids
+                    memo[pieces[i]] = ids
         return found
 
     def _pieces(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -98,13 +148,17 @@ class PieceEncoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         return np.add.reduceat(sizes[codes], first)
 
-    def ids(self, texts: pa.Array) -> Iterator[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after another, and the number of each text's."""
         if not len(texts):
-            return
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         ids, codes, first = self._pieces(texts)
-        for a, b in zip(first, [*first[1:], len(codes)]):
-            yield b"".join(map(ids.__getitem__, codes[a:b].tolist()))
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins = np.cumsum(sizes) - sizes
+        lengths = sizes[codes]
+        shift = begins[codes] - (np.cumsum(lengths) - lengths)
+        return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())], np.add.reduceat(lengths, first)
 
 
 @lru_cache(maxsize=2)
