@@ -21,6 +21,7 @@ from podium.functions.text import (
     trim_spaces,
 )
 from podium.schemas import GAME_COLUMNS, PAYOUT_COLUMNS, PAYOUT_KEY, TOURNAMENT_COLUMNS
+from podium.session import materialize
 from podium.sources.staged import LOAD_FILE, LOAD_POS
 
 ROW_ID = "row_id"
@@ -34,13 +35,14 @@ def assign_row_id(df: DataFrame) -> DataFrame:
     """Add ``row_id``: 1 for the first row in load order, then consecutive integers.
 
     Each file's rows are numbered by their position in the file; a file's offset
-    is the row count of the files before it in path order. Only the per-file
-    counts (one row per input file) pass through a small window; the rows
-    themselves are never sorted or gathered.
+    is the row count of the files before it in path order. The offsets (one row
+    per input file) are stored first, so that the planner knows their size and
+    broadcasts them while they are small.
     """
     counts = df.groupBy(LOAD_FILE).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(LOAD_FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(LOAD_FILE, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = materialize(offsets, "load_order")
     return (
         df.join(offsets, LOAD_FILE)
         .withColumn(ROW_ID, (F.col("_offset") + F.col(LOAD_POS) + 1).cast("bigint"))
@@ -67,13 +69,13 @@ _FILE_SHIFT = 2**40
 def with_load_order(df: DataFrame) -> DataFrame:
     """Add ``_load``, a ``bigint`` that orders rows as loaded: file rank, then row position.
 
-    Files are ranked by path in a table of one row per input file (the same
-    listing the driver holds to plan the scan), broadcast into the scan. A
+    Files are ranked by path in a stored table of one row per input file, whose
+    size the planner knows when it chooses how to join it. A
     ``bigint`` key keeps the deduplications on hash aggregation.
     """
     files = df.select(LOAD_FILE).distinct()
     ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy(LOAD_FILE)).cast("bigint"))
-    joined = df.join(F.broadcast(ranked), LOAD_FILE)
+    joined = df.join(materialize(ranked, "load_order"), LOAD_FILE)
     load = F.col("_file_rank") * F.lit(_FILE_SHIFT) + F.col(LOAD_POS)
     return joined.withColumn(LOAD_ORDER, load).drop(LOAD_FILE, LOAD_POS, "_file_rank")
 
@@ -159,11 +161,3 @@ def clean_tournaments(tournaments_typed: DataFrame, games_clean: DataFrame) -> D
         "GameName",
         F.when(blank & F.col("_lookup_name").isNotNull(), F.col("_lookup_name")).otherwise(F.col("GameName")),
     ).select(*TOURNAMENT_COLUMNS)
-
-
-def repair_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("Year", F.coalesce(F.year("EndDate"), F.col("Year")).cast("int"))
-
-
-def zero_to_null(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, F.nullif(F.col(col), F.lit(0)))

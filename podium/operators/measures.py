@@ -100,7 +100,10 @@ def core_measures(fact: DataFrame, by=(), n: int = 5) -> DataFrame:
         F.sum(F.when(F.col("_rank") <= n, F.col("prize"))).cast(CENT_SUM).alias("top5_prize"),
         F.sum(p * p).alias("_sq"),
     )
-    out = _stack([totals, conc], keys)
+    parts = [totals, conc]
+    if not by:  # the grand total is a row even over no rows
+        parts.append(fact.sparkSession.range(1).select(F.lit(1).alias(_ALL), F.lit(0).cast("bigint").alias("tournaments")))
+    out = _stack(parts, keys)
     out = out.select(
         *keys,
         "total_prize",

@@ -84,6 +84,10 @@ def format_mix(fact: DataFrame) -> DataFrame:
     out = fact.rollup("GameId").agg(
         team.alias("team_prize"), solo.alias("solo_prize"), (F.grouping("GameId") == 1).alias("is_total")
     )
+    # The total is a row even over no rows.
+    nothing = fact.sparkSession.range(1).select(zero.alias("team_prize"), zero.alias("solo_prize"), F.lit(True).alias("is_total"))
+    out = out.unionByName(nothing, allowMissingColumns=True).groupBy("GameId", "is_total")
+    out = out.agg(F.sum("team_prize").cast(CENT_SUM).alias("team_prize"), F.sum("solo_prize").cast(CENT_SUM).alias("solo_prize"))
     return out.select(
         "GameId",
         "is_total",

@@ -191,11 +191,6 @@ def game_velocity(fact: DataFrame, as_of, days: int = 180) -> DataFrame:
     return _with_deltas(kept)
 
 
-def ordered(view: DataFrame, order: list[Column]) -> DataFrame:
-    """A game-level view in a total order: the given keys, then game id and name."""
-    return view.orderBy(*order, F.col("GameId").asc(), F.col("GameName").asc())
-
-
 def leaderboard(view: DataFrame, order: list[Column], n: int | None = 10) -> DataFrame:
     """Top ``n`` rows of a game-level view with a 1-based ``position``; ``n=None`` keeps all.
 

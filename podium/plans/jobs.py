@@ -392,19 +392,15 @@ def game_name_lookup(spark, root):
     return _responses(spark, root).lookup
 
 
-def tournament_state_upsert(spark, root):
-    """Merge every landed page into a stored current-tournaments table and return it.
+def tournament_state_upsert(spark, root, current=None):
+    """Merge every landed page into a table of current tournaments and return the stored result.
 
-    The table starts empty in a fresh folder; the pages are merged in, and
-    merged again to show that a rerun leaves the table unchanged.
+    ``current`` is the table so far, with the columns of
+    ``ingest.empty_current``; without it the pages found the table.
     """
-    build = _responses(spark, root)
-    path = session.new_run_dir(spark, "current_tournaments")
-    first = ingest.upsert_latest(ingest.empty_current(spark), build.page_rows)
-    first.write.mode("errorifexists").parquet(f"{path}/v1")
-    again = ingest.upsert_latest(spark.read.parquet(f"{path}/v1"), build.page_rows)
-    again.write.mode("errorifexists").parquet(f"{path}/v2")
-    return ingest.current_view(spark.read.parquet(f"{path}/v2"))
+    current = ingest.empty_current(spark) if current is None else current
+    merged = ingest.upsert_latest(current, _responses(spark, root).page_rows)
+    return ingest.current_view(session.materialize(merged, "current_tournaments"))
 
 
 def tournaments_named(spark, root):
@@ -450,10 +446,14 @@ def extracted_tournaments(spark, root, as_of=REPORT_DATE):
     return _responses(spark, root, as_of=as_of).extracted_tournaments
 
 
-def api_payout_extract(spark, root, as_of=REPORT_DATE):
-    """Write the extract's three CSV folders; return the payouts read back from them."""
-    build = _responses(spark, root, as_of=as_of, materialize=True)
-    return write_extract(build).payouts()
+def api_payout_extract(spark, root, as_of=REPORT_DATE, days=365, names=(), folder=None):
+    """Write the extract's CSV folders under ``folder``; return the payouts read back from them.
+
+    ``names`` keeps the tournaments of the named games only (none: all), and
+    ``days`` those that ended so many days before ``as_of`` at most.
+    """
+    build = _responses(spark, root, as_of=as_of, days=days, names=names, materialize=True)
+    return write_extract(build, folder).payouts()
 
 
 def payout_csv_roundtrip(spark, root, as_of=REPORT_DATE):
@@ -468,9 +468,6 @@ def api_to_clean_fact(spark, root, as_of=REPORT_DATE):
     return publish_star(StarBuild(staged)).clean_fact()
 
 
-
-
-
 def concentration_leaders(spark, root, as_of=REPORT_DATE, n=10):
     """The ``n`` games whose prize is most concentrated in few countries (highest HHI)."""
     conc = views.game_concentration(views.game_country(_fact(spark, root), as_of, 365))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,21 @@ class ResponseBuild:
 
 
 class ExtractFolders:
-    """The three CSV folders of one extract run."""
+    """The CSV folders of one extract run: tournaments, games, payouts and failed responses."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str | None = None) -> ExtractFolders:
+        """The newest complete extract under ``folder``, from whichever session wrote it."""
+        return cls(spark, session.latest_version(spark, folder or _extract_folder(spark)))
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def tournaments_path(self) -> str:
         return f"{self.root}/tournaments"
@@ -120,22 +130,29 @@ class ExtractFolders:
         return csv_typed_load(self.spark, self.games_path, GAME_CSV)
 
 
-def write_extract(build: ResponseBuild, root: str | None = None) -> ExtractFolders:
-    """Write the tournaments, games and player_results CSV folders of an extract.
+def _extract_folder(spark: SparkSession) -> str:
+    return f"{session.shared_root(spark)}/podium/extract"
 
-    A rerun writes a fresh folder set, which replaces the previous one for
-    readers that follow the returned paths. The games folder holds the whole
-    lookup, also games whose tournaments were filtered out.
+
+def write_extract(build: ResponseBuild, folder: str | None = None) -> ExtractFolders:
+    """Write the CSV folders of an extract under ``folder``, replacing the earlier one for readers.
+
+    Each run writes folders of its own; once all are complete,
+    ``ExtractFolders.latest(spark, folder)`` opens them instead of the earlier
+    ones. The games folder holds the whole lookup, also games whose tournaments
+    were filtered out, and ``quarantine`` lists the responses that were set
+    aside, with code and message.
     """
-    root = root or session.new_run_dir(build.spark, "extract")
-    out = ExtractFolders(build.spark, root)
+    folder = folder or _extract_folder(build.spark)
+    out = ExtractFolders(build.spark, f"{folder}/run-{uuid.uuid4().hex}")
     csv_export(build.extracted_tournaments, out.tournaments_path)
     csv_export(build.lookup.orderBy("GameId"), out.games_path)
     csv_export(build.extract_payouts, out.player_results_path)
+    csv_export(build.quarantine, out.quarantine_path)
+    session.publish_version(build.spark, folder, out.root)
     return out
 
 
-
 def csv_roundtrip(df: DataFrame, root: str | None = None) -> DataFrame:
     """Write payouts to a fresh CSV folder and read them back under the declared schema."""
     root = root or session.new_run_dir(df.sparkSession, "csv")

@@ -7,6 +7,7 @@ the dimensions and facts, reconciliation, and the clean fact.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,14 +147,6 @@ class StarBuild:
         clean = quality.exclude_unreconciled(fp, self.reconciliation(None, fp), self.tolerance)
         return self._keep(clean, "clean_payout_fact", ["EndDate", "GameId"])
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_game": self.dim_game,
-            "dim_country": self.dim_country,
-            "fact_tournament": self.fact_tournament,
-            "fact_player_result": self.fact_player_result,
-        }
-
 
 class PublishedStar:
     """A published snapshot of the star schema, the audits and the clean fact."""
@@ -162,6 +155,11 @@ class PublishedStar:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str | None = None) -> PublishedStar:
+        """The newest complete star under ``folder``, from whichever session published it."""
+        return cls(spark, session.latest_version(spark, folder or _star_folder(spark)))
+
     def table(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{name}")
         if name == "fact_player_result":
@@ -196,16 +194,22 @@ def _write_fact(df: DataFrame, path: str) -> None:
     )
 
 
-def publish_star(build: StarBuild, root: str | None = None) -> PublishedStar:
-    """Write the star, audits, reconciliation and clean fact into a fresh snapshot folder.
+def _star_folder(spark: SparkSession) -> str:
+    return f"{session.shared_root(spark)}/podium/star"
+
+
+def publish_star(build: StarBuild, folder: str | None = None) -> PublishedStar:
+    """Write the star, audits, reconciliation and clean fact into a new snapshot under ``folder``.
 
-    Each table is replaced in full: a rerun writes a new snapshot and the views
-    are re-pointed at it, so readers never see a half-written table. The clean
+    Each table is replaced in full: once a rerun's snapshot is complete,
+    ``PublishedStar.latest(spark, folder)`` opens it and the views point at it,
+    so readers never see a half-written table. The clean
     fact and the reconciliation are computed from the written facts, so the
     deduplication runs once.
     """
     spark = build.spark
-    root = root or session.new_run_dir(spark, "star")
+    folder = folder or _star_folder(spark)
+    root = f"{folder}/run-{uuid.uuid4().hex}"
     # The cleaned staging tables feed two published tables each; compute them once.
     payouts = build.payouts_clean.select(*PAYOUT_COLUMNS)
     payouts.write.mode("errorifexists").parquet(f"{root}/staging_payouts_clean")
@@ -234,5 +238,6 @@ def publish_star(build: StarBuild, root: str | None = None) -> PublishedStar:
     quality.exclude_unreconciled(fp, recon, build.tolerance).write.mode("errorifexists").parquet(
         f"{root}/clean_payout_fact"
     )
+    session.publish_version(spark, folder, root)
     snap.register_views()
     return snap

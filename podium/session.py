@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -30,12 +31,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder when only the conf names it."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/podium/{job}/run-{uuid.uuid4().hex}"
@@ -56,3 +51,26 @@ def materialize(df, job: str = "materialized", sort_by=()):
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_version(spark: SparkSession, folder: str, path: str) -> None:
+    """Name ``path`` as the newest complete output kept under ``folder``.
+
+    Outputs are never overwritten, so earlier readers are not disturbed and a
+    failed run leaves the last complete one in force.
+    """
+    try:
+        version = _versions(spark, folder).agg({"version": "max"}).first()[0] + 1
+    except AnalysisException:  # nothing has been published here yet
+        version = 0
+    row = spark.createDataFrame([(version, path)], "version long, path string")
+    row.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the newest complete output under ``folder``, from any session."""
+    return _versions(spark, folder).orderBy("version", ascending=False).first()["path"]
+
+
+def _versions(spark: SparkSession, folder: str):
+    return spark.read.schema("version long, path string").parquet(f"{folder}/versions")

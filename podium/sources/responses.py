@@ -53,13 +53,25 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def parse_body(body: Column) -> Column:
+    """The whole body as a ``VARIANT``, or NULL if it is not exactly one JSON value.
+
+    Spark's parser stops behind the first value of a text. Inside a list of its
+    own, which is the only member of an object, anything around the value shows.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}")))
+    values = F.try_variant_get(wrapped, "$.body", "array<variant>")
+    members = F.try_variant_get(wrapped, "$", "map<string,variant>")
+    return F.when((F.size(values) == 1) & (F.size(members) == 1), F.get(values, 0))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Distinct responses with the parsed body and the quarantine verdict.
 
-    ``reason`` is ``not_json`` for text that does not parse, ``api_error`` for an
+    ``reason`` is ``not_json`` for text that is not one JSON value, ``api_error`` for an
     object with an ``ErrorCode`` member (present, even if null), NULL otherwise.
     """
-    parsed = distinct_responses(responses).withColumn(PAYLOAD, F.try_parse_json(F.col("body")))
+    parsed = distinct_responses(responses).withColumn(PAYLOAD, parse_body(F.col("body")))
     v = F.col(PAYLOAD)
     has_error = F.try_variant_get(v, "$.ErrorCode", "variant").isNotNull()
     reason = F.when(v.isNull(), F.lit("not_json")).when(has_error, F.lit("api_error"))

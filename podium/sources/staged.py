@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from podium import schemas
 from podium.functions.dates import parse_iso_date
 from podium.functions.money import to_cents
+from podium.session import materialize
 
 LOAD_FILE = "_file"
 LOAD_POS = "_pos"
@@ -48,9 +49,10 @@ def read_csv_table(spark: SparkSession, path: str, schema, multiline: bool = Tru
     )
     df = df.select("*", F.col("_metadata.file_path").alias(LOAD_FILE), F.monotonically_increasing_id().alias("_seq"))
     # Rows of one file are contiguous and in order within its split, so a row's
-    # position is its id minus the file's first id: one small per-file
-    # aggregation, joined back, instead of shuffling and sorting every row.
-    firsts = df.groupBy(LOAD_FILE).agg(F.min("_seq").alias("_first"))
+    # position is its id minus the file's first id. The ids depend on how a scan
+    # packs its files, so they are stored before both sides read them.
+    df = materialize(df, "csv_rows")
+    firsts = materialize(df.groupBy(LOAD_FILE).agg(F.min("_seq").alias("_first")), "load_order")
     return (
         df.join(firsts, LOAD_FILE)
         .withColumn(LOAD_POS, F.col("_seq") - F.col("_first"))

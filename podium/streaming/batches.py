@@ -18,11 +18,15 @@ def response_stream(
     pattern: str = "api_responses*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read landed response files of ``folder`` as a stream, under the declared schema."""
-    reader = spark.readStream.schema(LANDED_RESPONSES).option("pathGlobFilter", pattern)
+    """Read the landed responses of ``folder`` as a stream, under the declared schema.
+
+    ``pattern`` matches files in the folder, and tables stored there as folders
+    of part files, which are read whole.
+    """
+    reader = spark.readStream.schema(LANDED_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 class BatchLog:

@@ -271,7 +271,7 @@ class HourlyResponseCounts(_Job):
 def _run(job_cls, spark: SparkSession, root: str, name: str) -> _Job:
     folder = session.new_run_dir(spark, name)
     job = job_cls(spark, folder)
-    return job.run(response_stream(spark, root, "api_responses.parquet"))
+    return job.run(response_stream(spark, root, "api_responses*.parquet"))
 
 
 def response_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
