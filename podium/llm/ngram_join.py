@@ -177,42 +177,40 @@ class _Postings:
         for a in range(0, len(starts), 10_000):
             s, e = starts[a : a + 10_000], ends[a : a + 10_000]
             offsets = pa.array(np.append(s, e[-1]) - s[0], pa.int32())
-            values = pa.StructArray.from_arrays(
-                [pa.array(frequency[s[0] : e[-1]], pa.int32()), pa.array(shingles[s[0] : e[-1]].view(np.int64))], ["frequency", "shingle"]
-            )
             mine = owners[s].tolist()
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([self.keys[i] for i in mine], pa.binary()),
                     pa.array([self.sizes[i] for i in mine], pa.int64()),
-                    pa.ListArray.from_arrays(offsets, values),
+                    pa.ListArray.from_arrays(offsets, pa.array(frequency[s[0] : e[-1]], pa.int32())),
+                    pa.ListArray.from_arrays(offsets, pa.array(shingles[s[0] : e[-1]].view(np.int64))),
                 ],
-                ["key", "n", "shared"],
+                ["key", "n", "frequencies", "shingles"],
             )
 
 
 def _shared_shingles(dealt: DataFrame, parts: int, held_at_once: int = 12_000_000) -> DataFrame:
-    """``id, key, n`` of every text, and ``key, n, shared`` of classes with shared shingles.
+    """``id, key, n`` of every text, and ``key, n, frequencies, shingles`` of classes with shared shingles.
 
     A task holds its partition's shingles, but not the very frequent ones among
     them: those are passed on as soon as they are known to be so.
     """
     kind = dealt.schema["id"].dataType
-    token = T.StructType([T.StructField("frequency", T.IntegerType()), T.StructField("shingle", T.LongType())])
     schema = T.StructType(
-        [T.StructField("id", kind), T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("shared", T.ArrayType(token))]
+        [T.StructField("id", kind), T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType())]
+        + [T.StructField("frequencies", T.ArrayType(T.IntegerType())), T.StructField("shingles", T.ArrayType(T.LongType()))]
     )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings: dict[int, _Postings] = {}
-        target = None
         for batch in batches:
             single = batch.filter(pc.is_null(batch.column("shingles")))
-            target = pa.list_(pa.struct([("frequency", pa.int32()), ("shingle", pa.int64())]))
             id_type = batch.column("id").type
             if single.num_rows:
                 yield pa.RecordBatch.from_arrays(
-                    [single.column("id"), single.column("key"), single.column("n"), pa.nulls(single.num_rows, target)], schema.names
+                    [single.column("id"), single.column("key"), single.column("n")]
+                    + [pa.nulls(single.num_rows, pa.list_(t)) for t in (pa.int32(), pa.int64())],
+                    schema.names,
                 )
             packed = batch.filter(pc.is_valid(batch.column("shingles")))
             for part, keys, pair, values in zip(*(packed.column(c).to_pylist() for c in ("part", "key", "sizes", "shingles"))):
@@ -391,9 +389,12 @@ def similar_texts(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     found = materialize(_shared_shingles(_dealt_shingles(rows, words, parts), parts), "ngram_join")
-    members = found.filter("shared IS NULL").select("id", "key", "n")
+    members = found.filter("shingles IS NULL").select("id", "key", "n")
+    # Two plain lists are far smaller on their way than one of pairs.
+    pairs = F.arrays_zip(F.flatten(F.collect_list("frequencies")), F.flatten(F.collect_list("shingles")))
     sets = (
-        found.filter("shared IS NOT NULL").groupBy("key", "n").agg(F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"))
+        found.filter("shingles IS NOT NULL").groupBy("key", "n")
+        .agg(F.sort_array(pairs.cast("array<struct<frequency:int,shingle:long>>")).alias("shared"))
         .filter(100 * F.size("shared") >= percent * F.col("n"))
         .withColumn("node", F.monotonically_increasing_id())
     )
