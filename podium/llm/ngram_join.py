@@ -35,7 +35,7 @@ from podium.llm.texts import byte_slices
 from podium.session import materialize
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Shingles in this many classes within one task count as equally frequent.
+#: Shingles in this many classes or more count as equally frequent; fits 16 bits.
 _HOT = 50_000
 
 
@@ -78,7 +78,6 @@ def _dealt_shingles(rows: DataFrame, words: int, parts: int) -> DataFrame:
             T.StructField("shingles", T.BinaryType()),
         ]
     )
-    arrow_id = None
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +125,8 @@ def _dealt_shingles(rows: DataFrame, words: int, parts: int) -> DataFrame:
 class _Postings:
     """The shingles one task receives, each class once, with what it has learnt to be hot."""
 
-    def __init__(self):
+    def __init__(self, parts: int):
+        self.parts = parts
         self.seen: set[bytes] = set()
         self.keys: list[bytes] = []
         self.sizes: list[int] = []
@@ -166,39 +166,52 @@ class _Postings:
         out = np.repeat(runs > 1 if final else runs >= _HOT, np.diff(np.append(starts, len(shingles))))
         self.hot = np.union1d(self.hot, shingles[starts][runs >= _HOT])
         frequency = np.repeat(runs, np.diff(np.append(starts, len(shingles))))
-        yield from self._rows(shingles[out], owners[out], frequency[out])
+        yield from self._packed(shingles[out], owners[out], frequency[out])
         self.shingles, self.owners, self.held = [shingles[~out]], [owners[~out]], int((~out).sum())
 
-    def _rows(self, shingles: np.ndarray, owners: np.ndarray, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(owners, kind="stable")
-        shingles, owners, frequency = shingles[order], owners[order], frequency[order]
-        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.zeros(0, np.int64)
-        ends = np.append(starts[1:], len(owners))
-        for a in range(0, len(starts), 10_000):
-            s, e = starts[a : a + 10_000], ends[a : a + 10_000]
-            offsets = pa.array(np.append(s, e[-1]) - s[0], pa.int32())
-            mine = owners[s].tolist()
+    def _packed(self, shingles: np.ndarray, owners: np.ndarray, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row for each partition of classes: keys, sizes and counts end to end, then frequencies and shingles."""
+        if not len(owners):
+            return
+        mine, owner = np.unique(owners, return_inverse=True)
+        keys = np.frombuffer(b"".join([self.keys[i] for i in mine.tolist()]), "V16")
+        sizes = np.array([self.sizes[i] for i in mine.tolist()], np.int64)
+        home = _class_partition(keys, self.parts)
+        rank = np.argsort(home, kind="stable")
+        place = np.empty_like(rank)
+        place[rank] = np.arange(len(rank))
+        order = np.argsort(place[owner], kind="stable")
+        shingles, frequency = shingles[order], frequency[order].astype("<u2")
+        counts = np.bincount(owner, minlength=len(mine))[rank]
+        keys, sizes, home = keys[rank], sizes[rank], home[rank]
+        edges = np.flatnonzero(np.concatenate([[True], home[1:] != home[:-1], [True]]))
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        for a, b in zip(edges[:-1], edges[1:]):
+            s, e = upto[a], upto[b]
+            pair = np.stack([sizes[a:b], counts[a:b]]).astype("<u4").tobytes()
+            values = keys[a:b].tobytes(), pair, frequency[s:e].tobytes(), shingles[s:e].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([self.keys[i] for i in mine], pa.binary()),
-                    pa.array([self.sizes[i] for i in mine], pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(frequency[s[0] : e[-1]], pa.int32())),
-                    pa.ListArray.from_arrays(offsets, pa.array(shingles[s[0] : e[-1]].view(np.int64))),
-                ],
-                ["key", "n", "frequencies", "shingles"],
+                [pa.array([home[a]], pa.int32()), *(pa.array([v], pa.binary()) for v in values)],
+                ["part", "key", "sizes", "frequencies", "shingles"],
             )
 
 
+def _class_partition(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The partition that gathers each class, from the first half of its key."""
+    return (np.frombuffer(keys.tobytes(), "<u8")[::2] % np.uint64(parts)).astype(np.int32)
+
+
 def _shared_shingles(dealt: DataFrame, parts: int, held_at_once: int = 12_000_000) -> DataFrame:
-    """``id, key, n`` of every text, and ``key, n, frequencies, shingles`` of classes with shared shingles.
+    """The rows that describe a text, and the shared shingles packed by partition of their classes.
 
     A task holds its partition's shingles, but not the very frequent ones among
     them: those are passed on as soon as they are known to be so.
     """
     kind = dealt.schema["id"].dataType
     schema = T.StructType(
-        [T.StructField("id", kind), T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType())]
-        + [T.StructField("frequencies", T.ArrayType(T.IntegerType())), T.StructField("shingles", T.ArrayType(T.LongType()))]
+        [T.StructField("part", T.IntegerType()), T.StructField("id", kind), T.StructField("key", T.BinaryType())]
+        + [T.StructField("n", T.LongType()), T.StructField("sizes", T.BinaryType())]
+        + [T.StructField("frequencies", T.BinaryType()), T.StructField("shingles", T.BinaryType())]
     )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,14 +220,11 @@ def _shared_shingles(dealt: DataFrame, parts: int, held_at_once: int = 12_000_00
             single = batch.filter(pc.is_null(batch.column("shingles")))
             id_type = batch.column("id").type
             if single.num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [single.column("id"), single.column("key"), single.column("n")]
-                    + [pa.nulls(single.num_rows, pa.list_(t)) for t in (pa.int32(), pa.int64())],
-                    schema.names,
-                )
+                none = pa.nulls(single.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([*(single.column(c) for c in ("part", "id", "key", "n")), none, none, none], schema.names)
             packed = batch.filter(pc.is_valid(batch.column("shingles")))
             for part, keys, pair, values in zip(*(packed.column(c).to_pylist() for c in ("part", "key", "sizes", "shingles"))):
-                own = postings.setdefault(part, _Postings())
+                own = postings.setdefault(part, _Postings(parts))
                 own.add(keys, pair, values)
                 if own.held > max(held_at_once, 2 * own.kept):
                     for out in own.shared(final=False):
@@ -225,11 +235,62 @@ def _shared_shingles(dealt: DataFrame, parts: int, held_at_once: int = 12_000_00
                 yield _with_id(out, id_type)
 
     def _with_id(out: pa.RecordBatch, id_type: pa.DataType) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.nulls(out.num_rows, id_type), *out.columns], schema.names)
+        part, key, *rest = out.columns
+        return pa.RecordBatch.from_arrays([part, pa.nulls(1, id_type), key, pa.nulls(1, pa.int64()), *rest], schema.names)
 
     return dealt.repartitionById(parts, "part").mapInArrow(find, schema)
 
 
+def _class_sets(shared: DataFrame, parts: int, percent: int) -> DataFrame:
+    """``id, key, n`` of every text, and ``key, n, shared`` of the classes that could link.
+
+    ``shared`` lists a class's shared shingles from rare to frequent. A class
+    that shares less than the threshold of its own shingles links with nothing.
+    """
+    kind = shared.schema["id"].dataType
+    pair = T.StructType([T.StructField("frequency", T.IntegerType()), T.StructField("shingle", T.LongType())])
+    schema = T.StructType(
+        [T.StructField("id", kind), T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("shared", T.ArrayType(pair))]
+    )
+    arrow_pair = pa.struct([("frequency", pa.int32()), ("shingle", pa.int64())])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, id_type = [], None
+        for batch in batches:
+            single = batch.filter(pc.is_null(batch.column("shingles")))
+            id_type = batch.column("id").type
+            if single.num_rows:
+                yield pa.RecordBatch.from_arrays([*(single.column(c) for c in ("id", "key", "n")), pa.nulls(single.num_rows, pa.list_(arrow_pair))], schema.names)
+            rows = batch.filter(pc.is_valid(batch.column("shingles")))
+            packed += zip(*(rows.column(c).to_pylist() for c in ("key", "sizes", "frequencies", "shingles")))
+        if not packed:
+            return
+        keys, pairs, frequencies, shingles = zip(*packed)
+        del packed
+        sizes, counts = np.concatenate([np.frombuffer(p, "<u4").reshape(2, -1) for p in pairs], axis=1).astype(np.int64)
+        keys, first, owner = np.unique(np.frombuffer(b"".join(keys), "S16"), return_index=True, return_inverse=True)
+        sizes, owner = sizes[first], np.repeat(owner.astype(np.int32), counts)
+        frequency, values = np.frombuffer(b"".join(frequencies), "<u2"), np.frombuffer(b"".join(shingles), np.int64)
+        del frequencies, shingles
+        held = np.bincount(owner, minlength=len(keys))
+        could = 100 * held >= percent * sizes
+        chosen = could[owner]
+        owner, frequency, values = owner[chosen], frequency[chosen], values[chosen]
+        order = np.lexsort((values, frequency, owner))
+        frequency, values = frequency[order], values[order]
+        keys, sizes, ends = keys[could], sizes[could], np.concatenate([[0], np.cumsum(held[could])])
+        for a in range(0, len(keys), 2_000):
+            b = min(a + 2_000, len(keys))
+            s, e = ends[a], ends[b]
+            items = pa.StructArray.from_arrays([pa.array(frequency[s:e].astype(np.int32)), pa.array(values[s:e])], fields=list(arrow_pair))
+            lists = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - s, pa.int32()), items)
+            raw = keys[a:b].tobytes()
+            own = pa.array([raw[i : i + 16] for i in range(0, len(raw), 16)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.nulls(b - a, id_type), own, pa.array(sizes[a:b]), lists], schema.names)
+
+    return shared.repartitionById(parts, "part").mapInArrow(gather, schema)
+
+
 def _band_edges(percent: int, most: int = 1 << 40) -> list[int]:
     """Set sizes at which a new band starts; linked sets lie in the same band or in neighbours."""
     edges = [1]
@@ -388,17 +449,10 @@ def similar_texts(
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    found = materialize(_shared_shingles(_dealt_shingles(rows, words, parts), parts), "ngram_join")
-    members = found.filter("shingles IS NULL").select("id", "key", "n")
-    # Two plain lists are far smaller on their way than one of pairs.
-    pairs = F.arrays_zip(F.flatten(F.collect_list("frequencies")), F.flatten(F.collect_list("shingles")))
-    sets = (
-        found.filter("shingles IS NOT NULL").groupBy("key", "n")
-        .agg(F.sort_array(pairs.cast("array<struct<frequency:int,shingle:long>>")).alias("shared"))
-        .filter(100 * F.size("shared") >= percent * F.col("n"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    sets = materialize(sets, "ngram_join")
+    shared = _shared_shingles(_dealt_shingles(rows, words, parts), parts)
+    found = materialize(_class_sets(shared, parts, percent).withColumn("node", F.monotonically_increasing_id()), "ngram_join")
+    members = found.filter("shared IS NULL").select("id", "key", "n")
+    sets = found.filter("shared IS NOT NULL").select("node", "key", "n", "shared")
     entries = materialize(_index_entries(sets, percent, frequent), "ngram_join")
     pairs = materialize(_star_pairs(entries), "ngram_join")
     links = materialize(_verified(pairs, sets, percent), "ngram_join")
