@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.automaton import Automaton
-from podium.llm.texts import utf8
+from podium.llm.texts import byte_slices, utf8
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,15 @@ class Scanner:
         self.automaton = Automaton([r.probe or r.pattern for r in rules])
 
     def spans(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
-        """Per text: ``(start, rule number, end)`` in code points, ordered."""
+        """Per text: ``(start, rule number, end)`` in code points, ordered.
+
+        The automaton's states take several times the room of the texts, so
+        only a few megabytes of whole texts are scanned at once.
+        """
+        pieces = byte_slices(pa.record_batch([texts], ["text"]), "text")
+        return [spans for piece in pieces for spans in self._spans(piece.column("text"))]
+
+    def _spans(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         data, lengths = utf8(texts)
         states, first = self.automaton.run(data, lengths)
         hits = np.flatnonzero(self.automaton.final[states])
