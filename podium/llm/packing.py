@@ -52,7 +52,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_json)
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", 1_000_000):
                 out = []
                 ids, lengths = encoder.ids(part.column("text"))
                 ends = np.cumsum(lengths)

@@ -64,7 +64,7 @@ class PieceEncoder:
     A worker remembers the ``memo_pieces`` to twice as many pieces it has used last.
     """
 
-    def __init__(self, tokenizer_json: str, memo_pieces: int = 400_000):
+    def __init__(self, tokenizer_json: str, memo_pieces: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
