@@ -325,3 +325,26 @@ def player_leaders(fact: DataFrame, n: int = 25) -> DataFrame:
     main = per_country.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
     out = top.join(main.select("PlayerId", "CountryCode"), "PlayerId", "left")
     return out.select("position", "PlayerId", "CountryCode", "prize", "payouts", "tournaments", "games")
+
+
+def venue_mix(fact: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Prize won online and on site per game, by the location of each payout's tournament.
+
+    A location that holds the word "online", in any case, is online; a payout
+    without a tournament row, or whose tournament has no location, is unknown.
+    Payouts are summed per tournament before they meet the tournament table.
+    """
+    place = F.trim("Location")
+    venue = F.when(place.rlike(r"(?i)\bonline\b"), "online").when(place != "", "on_site")
+    paid = fact.groupBy("GameId", "TournamentId").agg(F.sum("PrizeUSD").alias("prize"))
+    placed = paid.join(tournaments.select("TournamentId", venue.alias("venue")), "TournamentId", "left")
+    mix = placed.groupBy("GameId", F.coalesce("venue", F.lit("unknown")).alias("venue")).agg(
+        F.count("TournamentId").alias("tournaments"),
+        F.coalesce(F.sum("prize"), F.lit(0)).cast(CENT_SUM).alias("prize_usd"),
+    )
+    total = F.sum("prize_usd").over(Window.partitionBy("GameId"))
+    return mix.select(
+        "GameId", "venue", "tournaments", "prize_usd",
+        safe_ratio(F.col("prize_usd"), F.col("tournaments")).alias("prize_per_tournament"),
+        safe_ratio(F.col("prize_usd"), total).alias("prize_share"),
+    )

@@ -493,3 +493,9 @@ def team_split_audit(spark, root):
     """Each team result of the API responses beside the sum its slots were paid."""
     b = _responses(spark, root)
     return ingest.team_split_audit(b.named, b.parsed)
+
+
+def venue_mix(spark, root):
+    """How much prize money each game pays online and on site."""
+    b = _facts(spark, root)
+    return reports.venue_mix(b.clean_fact(), b.fact_tournament)
