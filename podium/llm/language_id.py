@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.llm.texts import byte_slices, lanes
+from podium.llm.texts import byte_slices, lanes, tidy
 
 _LANE = 256
 
@@ -152,4 +152,4 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...], id
                     score = np.where(lettered, score, 0.0)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names[best], pa.string()), pa.array(score)], schema.names)
 
-    return rows.mapInArrow(identify, schema).withColumnRenamed("id", id)
+    return rows.mapInArrow(tidy(identify), schema).withColumnRenamed("id", id)

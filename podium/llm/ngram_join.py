@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.llm.components import connected_components
-from podium.llm.texts import byte_slices
+from podium.llm.texts import byte_slices, tidy
 from podium.session import materialize
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -119,7 +119,7 @@ def _dealt_shingles(rows: DataFrame, words: int, parts: int) -> DataFrame:
                 schema.names,
             )
 
-    return rows.mapInArrow(deal, schema)
+    return rows.mapInArrow(tidy(deal), schema)
 
 
 class _Postings:
@@ -238,7 +238,7 @@ def _shared_shingles(dealt: DataFrame, parts: int, held_at_once: int = 12_000_00
         part, key, *rest = out.columns
         return pa.RecordBatch.from_arrays([part, pa.nulls(1, id_type), key, pa.nulls(1, pa.int64()), *rest], schema.names)
 
-    return dealt.repartitionById(parts, "part").mapInArrow(find, schema)
+    return dealt.repartitionById(parts, "part").mapInArrow(tidy(find), schema)
 
 
 def _class_sets(shared: DataFrame, parts: int, percent: int) -> DataFrame:
@@ -288,7 +288,7 @@ def _class_sets(shared: DataFrame, parts: int, percent: int) -> DataFrame:
             own = pa.array([raw[i : i + 16] for i in range(0, len(raw), 16)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.nulls(b - a, id_type), own, pa.array(sizes[a:b]), lists], schema.names)
 
-    return shared.repartitionById(parts, "part").mapInArrow(gather, schema)
+    return shared.repartitionById(parts, "part").mapInArrow(tidy(gather), schema)
 
 
 def _band_edges(percent: int, most: int = 1 << 40) -> list[int]:
@@ -357,7 +357,7 @@ def _index_entries(sets: DataFrame, percent: int, frequent: int) -> DataFrame:
             repeated = [pa.array(np.repeat(c, each)) for c in columns]
             yield pa.RecordBatch.from_arrays([*repeated, pa.array(entries)], ["node", "n", "common", "entry"])
 
-    return sets.select("node", "n", "shared").mapInArrow(index, "node long, n long, common long, entry long")
+    return sets.select("node", "n", "shared").mapInArrow(tidy(index), "node long, n long, common long, entry long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

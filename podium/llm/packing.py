@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.llm.texts import byte_slices
-from podium.llm.tokens import piece_encoder
+from podium.llm.texts import byte_slices, text_batches, tidy
+from podium.llm.tokens import PieceEncoder
 from podium.session import materialize
 
 
@@ -50,7 +50,7 @@ def token_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer_json)
+        encoder = PieceEncoder(tokenizer_json)
         for batch in batches:
             for part in byte_slices(batch, "text", 1_000_000):
                 out = []
@@ -68,7 +68,7 @@ def token_pieces(
                 arrays = [part.column("id").take(pa.array(row)), pa.array(piece.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(start), pa.array(length), pa.array(crc)], schema.names)
 
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id)
+    return rows.mapInArrow(tidy(cut), schema).withColumnRenamed("id", id)
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -135,7 +135,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096
     times, partitions that miss their lower bound exchange the pieces of their
     unfilled sequences.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset", "settled"), "packing")
+    with text_batches(pieces.sparkSession):  # the pieces may be yet to be cut from whole texts
+        pieces = materialize(pieces.drop("sequence_id", "offset", "settled"), "packing")
     names = pieces.columns
     schema = T.StructType(
         [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("settled", T.BooleanType())]
@@ -156,7 +157,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096
             table = table.append_column("offset", pa.array(offsets)).append_column("settled", pa.array(settled))
             yield from table.to_batches(max_chunksize=50_000)
 
-        return run
+        return tidy(run)
 
     done, left = None, pieces
     for turn in range(exchanges + 1):

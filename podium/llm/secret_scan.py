@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.automaton import Automaton
-from podium.llm.texts import byte_slices, utf8
+from podium.llm.texts import byte_slices, release_memory, utf8
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,7 @@ def secret_spans(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     @F.arrow_udf(_SPANS)
     def scan(texts: pa.Array) -> pa.Array:
         found = scanner.spans(texts)
+        release_memory()
         return pa.array([[{"kind": rules[n].kind, "start": s, "end": e} for s, n, e in spans] for spans in found], kind)
 
     return scan(F.col(text) if isinstance(text, str) else text)

@@ -1,12 +1,52 @@
-"""Text columns inside Arrow batches: pieces of bounded size, and equal lanes."""
+"""Text columns inside Arrow batches: pieces of bounded size, equal lanes, and memory given back."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine; allocators would keep it for as long as the process lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+@contextmanager
+def text_batches(spark: SparkSession, rows: int = 1000):
+    """Within it, jobs hand Python at most ``rows`` rows at a time.
+
+    Spark's own limit suits narrow rows; of whole texts, as many take tens of
+    megabytes, held several times over between the executor and its worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task``, releasing its memory at the end.
+
+    Spark keeps Python workers between tasks, so what an idle one holds is
+    missing in the later stages of a job.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            release_memory()
+
+    return run
 
 
 def byte_slices(batch: pa.RecordBatch, text: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.llm.texts import byte_slices
+from podium.llm.texts import byte_slices, tidy
 
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -61,10 +60,11 @@ def _ranked(tokenizer_json: str):
 class PieceEncoder:
     """Exact token ids of texts under one byte-level tokenizer file.
 
-    A worker remembers the ``memo_pieces`` to twice as many pieces it has used last.
+    It remembers the ``memo_pieces`` to twice as many pieces it has used last. Each
+    task makes its own, so that idle workers hold none.
     """
 
-    def __init__(self, tokenizer_json: str, memo_pieces: int = 200_000):
+    def __init__(self, tokenizer_json: str, memo_pieces: int = 50_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -161,12 +161,6 @@ class PieceEncoder:
         return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())], np.add.reduceat(lengths, first)
 
 
-@lru_cache(maxsize=2)
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder per worker process and tokenizer."""
-    return PieceEncoder(tokenizer_json)
-
-
 def token_counts(docs: DataFrame, tokenizer: str | Path, id: str = "doc_id", text: str = "text") -> DataFrame:
     """UTF-8 bytes and tokens of every whole text: ``id, n_bytes, n_tokens``.
 
@@ -182,7 +176,7 @@ def token_counts(docs: DataFrame, tokenizer: str | Path, id: str = "doc_id", tex
     schema = T.StructType([T.StructField("id", kind), T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer_json)
+        encoder = PieceEncoder(tokenizer_json)
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 texts = part.column("text")
@@ -191,4 +185,4 @@ def token_counts(docs: DataFrame, tokenizer: str | Path, id: str = "doc_id", tex
                     [part.column("id"), n_bytes, pa.array(encoder.lengths(texts))], ["id", "n_bytes", "n_tokens"]
                 )
 
-    return rows.mapInArrow(count, schema).withColumnRenamed("id", id)
+    return rows.mapInArrow(tidy(count), schema).withColumnRenamed("id", id)
