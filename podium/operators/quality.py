@@ -6,8 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from podium.functions.money import CENT_DIFF, CENT_SUM, safe_ratio
+from podium.functions.money import CENT_DIFF, CENT_SUM, CENTS, safe_ratio
 
 RECON_COLUMNS = [
     "TournamentId",
@@ -136,6 +137,55 @@ def reconciliation_triage(recon: DataFrame, tolerance: float = 0.05) -> DataFram
     return unreconciled(recon, tolerance).orderBy(F.abs(F.col("delta_pct")).desc(), F.col("TournamentId").asc())
 
 
+def reconciliation_causes(
+    recon: DataFrame, fact_tournaments: DataFrame, fact_payouts: DataFrame, loaded_payouts: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
+    """Tournaments beyond the tolerance with their end month and a likely cause.
+
+    Unknown roster slots of a tournament look alike, so deduplication keeps one
+    of them. ``prize_restored`` counts all slots as loaded; where that meets the
+    pool, the cause is ``unknown_slots``, otherwise ``overpaid`` or ``underpaid``.
+    """
+    prize = F.coalesce("PrizeUSD", F.lit(0).cast(CENTS))
+    slots = loaded_payouts.filter("PlayerId IS NULL").select("TournamentId", prize.alias("prize"))
+    kept = fact_payouts.filter("PlayerId IS NULL").select("TournamentId", (-prize).alias("prize"))
+    lost = slots.unionByName(kept).groupBy("TournamentId").agg(F.sum("prize").cast(CENT_SUM).alias("lost"))
+    months = fact_tournaments.select("TournamentId", F.trunc("EndDate", "month").alias("month"))
+    rows = unreconciled(recon, tolerance).join(months, "TournamentId").join(lost, "TournamentId", "left")
+    restored = F.col("prize_players") + F.coalesce("lost", F.lit(0).cast(CENT_SUM))
+    rows = rows.withColumn("prize_restored", restored.cast(CENT_DIFF))
+    pool = F.col("prize_tournament")
+    meets = F.abs(F.col("prize_restored") - pool) <= F.lit(Decimal(str(tolerance))) * F.abs(pool)
+    cause = F.when(meets, "unknown_slots").when(F.col("prize_players") > pool, "overpaid").otherwise("underpaid")
+    return rows.select("TournamentId", "month", "prize_tournament", "prize_players", "prize_restored", cause.alias("cause"))
+
+
+def payout_attrition(stages: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Payout rows and prize per game after each named stage, and what the stage removed.
+
+    Every game of the first stage has a row for every stage, with zeros once
+    nothing is left; payouts without a game are a group of their own.
+    """
+
+    def totals(number: int, payouts: DataFrame) -> DataFrame:
+        sums = [F.count(F.lit(1)).alias("payouts"), F.coalesce(F.sum("PrizeUSD"), F.lit(0)).cast(CENT_SUM).alias("prize_usd")]
+        return payouts.groupBy("GameId").agg(*sums).select("GameId", F.lit(number).alias("stage"), "payouts", "prize_usd")
+
+    first = totals(1, stages[0][1])
+    zero = [F.lit(0).cast("long").alias("payouts"), F.lit(0).cast(CENT_SUM).alias("prize_usd")]
+    rows = first.unionByName(first.select("GameId", F.explode(F.sequence(F.lit(2), F.lit(len(stages)))).alias("stage"), *zero))
+    for number, (_, payouts) in enumerate(stages[1:], 2):
+        rows = rows.unionByName(totals(number, payouts))
+    rows = rows.groupBy("GameId", "stage").agg(F.sum("payouts").alias("payouts"), F.sum("prize_usd").cast(CENT_SUM).alias("prize_usd"))
+    before = Window.partitionBy("GameId").orderBy("stage")
+    names = F.array(*[F.lit(name) for name, _ in stages])
+    return rows.select(
+        "GameId", "stage", F.get(names, F.col("stage") - 1).alias("stage_name"), "payouts", "prize_usd",
+        (F.lag("payouts").over(before) - F.col("payouts")).alias("removed_payouts"),
+        (F.lag("prize_usd").over(before) - F.col("prize_usd")).cast(CENT_DIFF).alias("removed_usd"),
+    )
+
+
 def exclude_unreconciled(payouts: DataFrame, recon: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Drop every payout of a tournament beyond the tolerance: the clean fact.
 

@@ -499,3 +499,22 @@ def venue_mix(spark, root):
     """How much prize money each game pays online and on site."""
     b = _facts(spark, root)
     return reports.venue_mix(b.clean_fact(), b.fact_tournament)
+
+
+def reconciliation_causes(spark, root):
+    """Tournaments whose payouts miss the pool, each with a likely cause, for the monthly quality review."""
+    b = _facts(spark, root)
+    return quality.reconciliation_causes(b.reconciliation(), b.fact_tournament, b.fact_player_result, b.payouts_typed)
+
+
+def payout_attrition(spark, root):
+    """What each step from the staged payouts to the reported market removes, per game."""
+    b = _facts(spark, root)
+    dated = b.clean_fact().filter("EndDate IS NOT NULL")
+    recent = dated.filter(F.col("EndDate") >= F.date_sub(F.lit(REPORT_DATE).cast("date"), 365))
+    return quality.payout_attrition(
+        [
+            ("loaded", b.payouts_typed), ("exact_dedup", b.payouts_exact), ("preferred_dedup", b.payouts_preferred),
+            ("fact", b.fact_player_result), ("reconciled", b.clean_fact()), ("dated", dated), ("last_365_days", recent),
+        ]
+    )
