@@ -64,7 +64,7 @@ class PieceEncoder:
     task makes its own, so that idle workers hold none.
     """
 
-    def __init__(self, tokenizer_json: str, memo_pieces: int = 50_000):
+    def __init__(self, tokenizer_json: str, memo_pieces: int = 100_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
