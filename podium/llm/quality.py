@@ -70,17 +70,20 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is text: no boilerplate phrase, and fewer than one symbol or separator to four words.
+    """Whether a line is text: not made of boilerplate, and fewer than one symbol or separator to four words.
 
-    One or two symbols never fail a line. Short lines without closing
-    punctuation may be headings or verse and stay.
+    A line is boilerplate if such phrases hold an eighth of its characters or
+    more; an article may mention a privacy policy. One or two symbols never fail
+    a line. Short lines without closing punctuation may be headings or verse and
+    stay.
     """
 
     def boilerplate(lower: Column) -> Column:
         found = lower.contains(BOILERPLATE[0])
         for phrase in BOILERPLATE[1:]:
             found |= lower.contains(phrase)
-        return found
+        others = F.regexp_replace(lower, "|".join(BOILERPLATE), "")
+        return found & (8 * (F.length(lower) - F.length(others)) >= F.length(F.trim(lower)))
 
     symbols = F.regexp_count(line, F.lit(_SYMBOLS))
     decorated = (symbols >= 3) & (symbols * 4 >= F.size(F.split(F.trim(line), _SPACE)))

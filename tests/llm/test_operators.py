@@ -138,6 +138,12 @@ def test_cleaning_drops_lines_but_keeps_columns(spark):
     assert [tuple(r) for r in quality.clean_documents(docs).collect()] == [(1, good)]
 
 
+def test_long_line_may_mention_a_boilerplate_phrase(spark):
+    article = " ".join(f"word{i}" for i in range(60)) + " changed its privacy policy " + " ".join(f"term{i}" for i in range(60)) + "."
+    docs = spark.createDataFrame([(1, article), (2, article + "\nClick here to subscribe to our letter.")], "doc_id int, text string")
+    assert sorted(tuple(r) for r in quality.clean_documents(docs).collect()) == [(1, article), (2, article)]
+
+
 def test_languages_are_told_apart(spark):
     random.seed(2)
     vocabulary = {"aa": ["bola", "koru", "mita", "sano"], "bb": ["strund", "pfelk", "grumm", "schont"]}
