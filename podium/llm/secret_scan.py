@@ -25,7 +25,8 @@ class Rule:
     """Leftmost, non-overlapping matches of ``pattern`` whose last group, or else whole, has ``at_least`` characters.
 
     ``probe`` is what the automaton looks for where the pattern alone would
-    stop it too often; it must match within every match that counts.
+    stop it too often or is beyond it; it must match within every match that
+    counts, and be under way or complete up to that match's end.
     """
 
     kind: str
@@ -39,9 +40,19 @@ BASE_RULES = (
     Rule("access", rb"AKIA[A-Z0-9]+", 16),
     Rule("hex", rb"[0-9a-f]+", 32, probe=rb"[0-9a-f]{32,}"),
 )
+_KEY_HEADER = rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+#: What stands between the base64 lines of a key: white space, and the quotes, escapes and marks of code and mail.
+_KEY_GAP = rb"""\s\\"'`,:;<>()|*#&+"""
+#: The rest of a key file: all up to its last line or, if that is missing, the base64 lines and a shorter one behind them.
+_KEY_BODY = (
+    rb"(?:(?:[A-Za-z0-9/=%(gap)b]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rb"|(?:%(between)b(?:Proc-Type|DEK-Info):\x20[A-Za-z0-9,-]*+)*+"
+    rb"(?:(?:%(between)b[A-Za-z0-9+/=]{20,}+)++(?:%(between)b(?=[A-Za-z]*(?:[0-9+/=]|[a-z][A-Z]))[A-Za-z0-9+/=]++)?)?)"
+) % {b"gap": _KEY_GAP, b"between": rb"(?:\\r|[%b])*+" % _KEY_GAP}
+
 #: Formats with a prefix of their own: key files, code hosts, chat, maps and signed web tokens.
 MORE_RULES = (
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY_HEADER + _KEY_BODY, probe=_KEY_HEADER + rb"[A-Za-z0-9/=%b-]*" % _KEY_GAP),
     Rule("code_host", rb"gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("chat", rb"xox[abeprs]-[A-Za-z0-9-]+", 15),
     Rule("map_key", rb"AIza[A-Za-z0-9_-]+", 39),

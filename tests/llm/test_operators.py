@@ -117,6 +117,27 @@ def test_masked_text_has_no_secret_left(spark):
     assert [r[0] for r in masked.collect()] == ["é [secret] and [secret]!", None, "plain"]
 
 
+def test_masking_leaves_nothing_of_a_private_key(spark):
+    # Made-up keys: random characters between the usual first and last lines.
+    random.seed(5)
+    lines = ["".join(random.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(400)] + ["Qx7/aZ0="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    attributes = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF", ""]
+    keys = [
+        "\n".join([head, *lines, end]),
+        "\r\n".join([head, *attributes, *lines, end]),
+        "\\n".join([head, *lines, end]),
+        "\n> ".join([head, "Qx7/aZ", "bY1+", end]),
+        "\n".join([head, *lines]),
+        "\n".join([head, *attributes, *lines]),
+        "\\r\\n".join([head, *lines]),
+        head,
+    ]
+    docs = spark.createDataFrame([(f"é before {key}\nThe text goes on. {key}",) for key in keys], "text string")
+    masked = docs.select(secret_scan.masked(F.col("text"), secret_scan.secret_spans("text")).alias("text"))
+    assert [r[0] for r in masked.collect()] == ["é before [secret]\nThe text goes on. [secret]"] * len(keys)
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = ODD + ["a a a a", "a b c a b c", "x y\n\nx y\n x y", "#*$%&|<> ###"]
     found = {r["doc_id"]: r for r in quality.quality_rules(table(spark, texts)).collect() if r["doc_id"] is not None}
