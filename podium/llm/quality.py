@@ -1,9 +1,10 @@
 """Quality rules, line first.
 
 Every line is judged by its own: navigation, boilerplate and lines without
-running text go. What remains is the cleaned text, and a document that loses too
-much of its text, or fails the rules for whole documents, is rejected. All of it
-is one pass of built-in expressions over each row.
+running text go, and so do runs of short lines without closing punctuation. What
+remains is the cleaned text, and a document that loses too much of its text, or
+fails the rules for whole documents, is rejected. All of it is one pass of
+built-in expressions over each row.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ BOILERPLATE = (
 )
 #: Characters that stand between the entries of a menu, or for words in decorated and broken text.
 _SYMBOLS = r"[|•·»<>#*$%&{}=~^\\]"
+_BLANK = r"^[\x20\x09-\x0D]*$"
+#: Up to four words, the last of which ends without closing punctuation of any script.
+_ENTRY = r"""^\s*+(?:\S++\s++){0,3}\S*[^\s.!?:;,…。！？：；，、।؟،؛۔)\]"'”’»」』）]\s*$"""
 
 
 def let(value: Column, body) -> Column:
@@ -74,8 +78,7 @@ def line_passes(line: Column) -> Column:
 
     A line is boilerplate if such phrases hold an eighth of its characters or
     more; an article may mention a privacy policy. One or two symbols never fail
-    a line. Short lines without closing punctuation may be headings or verse and
-    stay.
+    a line.
     """
 
     def boilerplate(lower: Column) -> Column:
@@ -90,6 +93,29 @@ def line_passes(line: Column) -> Column:
     return ~(let(F.lower(line), boilerplate) | decorated)
 
 
+def passing_lines(lines: Column) -> Column:
+    """The lines that are text by themselves and do not stand in a menu.
+
+    Three or more entries in a row are a menu: lines of up to four words and 30
+    characters without closing punctuation. Blank and failing lines between them
+    do not count. One or two such lines may be headings and stay; a heading right
+    below a menu goes with it.
+    """
+
+    def kind(line: Column) -> Column:
+        entry = (F.length(F.trim(line)) <= 30) & line.rlike(_ENTRY)
+        return F.when(~line_passes(line), "x").when(line.rlike(_BLANK), "b").when(entry, "e").otherwise("t")
+
+    def without_menus(kinds: Column) -> Column:
+        # Cutting at the text leaves the runs.
+        menu = lambda run: F.length(F.translate(run, "bx", "")) >= 3
+        return F.array_join(F.transform(F.split(kinds, "t"), lambda run: F.when(menu(run), F.translate(run, "e", "x")).otherwise(run)), "t")
+
+    # One letter for each line; "x" goes.
+    kinds = let(F.array_join(F.transform(lines, kind), ""), lambda k: F.when(k.rlike("e[bx]*+e[bx]*+e"), without_menus(k)).otherwise(k))
+    return let(F.split(kinds, ""), lambda k: F.filter(lines, lambda line, i: F.get(k, i) != "x"))
+
+
 def quality_rules(
     docs: DataFrame, least_words: int = 50, most_repeated: int = 50, most_lost: int = 30, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -129,7 +155,7 @@ def _judged(docs: DataFrame, carried: Column, text: str, least_words: int, most_
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(with_word, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"),
+        F.array_join(passing_lines(F.col("lines")), "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     lost = 100 * (F.col("_length") - F.length("clean_text")) > most_lost * F.col("_length")

@@ -165,6 +165,18 @@ def test_long_line_may_mention_a_boilerplate_phrase(spark):
     assert sorted(tuple(r) for r in quality.clean_documents(docs).collect()) == [(1, article), (2, article)]
 
 
+def test_menu_laid_out_line_by_line_is_removed(spark):
+    part = lambda k: "\n".join(" ".join(f"word{k}{i}{j}" for j in range(20)) + "." for i in range(5))
+    menu = "Home\nAbout us \n\nHelp | Shop | Login | Cart\nContact\n"
+    article = f"{part(1)}\n\nA heading\nand its second line\n{part(2)}"
+    long_menu = "\n".join(f"Entry number {i}" for i in range(5000))
+    docs = spark.createDataFrame([(1, menu + article), (2, f"{article}\n{long_menu}"), (3, "A title\n" + article)], "doc_id int, text string")
+    found = {r["doc_id"]: r for r in quality.quality_rules(docs).collect()}
+    assert found[1]["clean_text"] == "\n" + article and found[1]["kept"]
+    assert found[2]["clean_text"] == article and not found[2]["kept"]
+    assert found[3]["clean_text"] == "A title\n" + article and found[3]["kept"]
+
+
 def test_languages_are_told_apart(spark):
     random.seed(2)
     vocabulary = {"aa": ["bola", "koru", "mita", "sano"], "bb": ["strund", "pfelk", "grumm", "schont"]}
