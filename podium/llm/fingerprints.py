@@ -4,7 +4,8 @@ Every shingle is hashed once and falls into one of the bins by its upper bits;
 a bin keeps its least hash. An empty bin takes over the value of another one,
 chosen by hashing its own number again and again until a filled bin comes up
 (optimal densification), so two texts fill it alike as often as they are alike.
-Of each value only the four lowest bits are kept: one hex digit per bin.
+Each value is hashed once more together with its bin's number, so that bins which
+share a value differ, and the four lowest bits are kept: one hex digit per bin.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def fingerprint(text: Column, words: int = 5, log_bins: int = 8) -> Column:
             draws = F.transform(F.filter(least, filled), lambda v: F.struct(F.xxhash64(b, F.shiftright(v, shift)).alias("draw"), v.alias("value")))
             return F.when(filled(own), own).otherwise(F.coalesce(*map(probe, range(_PROBES)), F.array_min(draws)["value"]))
 
-        digit = lambda v: F.hex(F.shiftright(v, 1).bitwiseAND(F.lit(15)))
-        return F.lower(F.array_join(F.transform(least, lambda own, b: digit(value(own, b))), ""))
+        digit = lambda v, b: F.hex(F.xxhash64(v, b).bitwiseAND(F.lit(15)))
+        return F.lower(F.array_join(F.transform(least, lambda own, b: digit(value(own, b), b)), ""))
 
     def binned(w: Column) -> Column:
         end = F.array(F.lit(1 << _BITS))

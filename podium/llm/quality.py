@@ -1,7 +1,7 @@
 """Quality rules, line first.
 
-Every line is judged by its own: navigation, boilerplate and lines without
-running text go, and so do runs of short lines without closing punctuation. What
+Every line is judged by its own: navigation, boilerplate and lines broken up by
+symbols go, and so do menus of short lines above or below the running text. What
 remains is the cleaned text, and a document that loses too much of its text, or
 fails the rules for whole documents, is rejected. All of it is one pass of
 built-in expressions over each row.
@@ -18,11 +18,14 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie policy",
     "use of cookies", "accept cookies", "lorem ipsum", "enable javascript", "click here", "sign up for", "subscribe to",
 )
-#: Characters that stand between the entries of a menu, or for words in decorated and broken text.
-_SYMBOLS = r"[|•·»<>#*$%&{}=~^\\]"
+#: A separator standing alone, as between the entries of a menu, or the same sign three times or more, as in
+#: decorated and broken text. Signs that belong to a word or number, such as 5 % or $10, are not matched.
+_MARKS = r"(?<!\S)[|•·»›>](?!\S)|([#*$%&|<>=~^_])\1\1++"
 _BLANK = r"^[\x20\x09-\x0D]*$"
-#: Up to four words, the last of which ends without closing punctuation of any script.
-_ENTRY = r"""^\s*+(?:\S++\s++){0,3}\S*[^\s.!?:;,…。！？：；，、।؟،؛۔)\]"'”’»」』）]\s*$"""
+#: Up to four words, the last of which ends without closing punctuation of any script. Numbered and marked list
+#: items and lines of code are none.
+_ENTRY = r"""^\s*+(?![-–*+•\d])(?!.*[={}<>;])(?:\S++\s++){0,3}\S*[^\s.!?:;,…。！？：；，、।؟،؛۔)\]"'”’»」』）]\s*$"""
+_PARAGRAPH = 100  # characters of a line that is surely running text
 
 
 def let(value: Column, body) -> Column:
@@ -74,11 +77,11 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is text: not made of boilerplate, and fewer than one symbol or separator to four words.
+    """Whether a line is text: not made of boilerplate, and with fewer than one mark to four words.
 
     A line is boilerplate if such phrases hold an eighth of its characters or
-    more; an article may mention a privacy policy. One or two symbols never fail
-    a line.
+    more; an article may mention a privacy policy. Marks are free-standing
+    separators and repeated signs; one or two never fail a line.
     """
 
     def boilerplate(lower: Column) -> Column:
@@ -88,31 +91,36 @@ def line_passes(line: Column) -> Column:
         others = F.regexp_replace(lower, "|".join(BOILERPLATE), "")
         return found & (8 * (F.length(lower) - F.length(others)) >= F.length(F.trim(lower)))
 
-    symbols = F.regexp_count(line, F.lit(_SYMBOLS))
-    decorated = (symbols >= 3) & (symbols * 4 >= F.size(F.split(F.trim(line), _SPACE)))
-    return ~(let(F.lower(line), boilerplate) | decorated)
+    marks = F.regexp_count(line, F.lit(_MARKS))
+    broken = (marks >= 3) & (marks * 4 >= F.size(F.split(F.trim(line), _SPACE)))
+    return ~(let(F.lower(line), boilerplate) | broken)
 
 
 def passing_lines(lines: Column) -> Column:
     """The lines that are text by themselves and do not stand in a menu.
 
-    Three or more entries in a row are a menu: lines of up to four words and 30
-    characters without closing punctuation. Blank and failing lines between them
-    do not count. One or two such lines may be headings and stay; a heading right
-    below a menu goes with it.
+    A menu is three or more entries above all text of a page or below it:
+    lines of up to four words and 30 characters without closing punctuation.
+    Blank and failing lines between them do not count. Only pages with at least
+    one whole paragraph on a line have menus; poems, lyrics, lists and code
+    consist of short lines and stay, as do short lines between paragraphs.
     """
 
     def kind(line: Column) -> Column:
         entry = (F.length(F.trim(line)) <= 30) & line.rlike(_ENTRY)
-        return F.when(~line_passes(line), "x").when(line.rlike(_BLANK), "b").when(entry, "e").otherwise("t")
+        text = F.when(F.length(line) >= _PARAGRAPH, "p").otherwise("t")
+        return F.when(~line_passes(line), "x").when(line.rlike(_BLANK), "b").when(entry, "e").otherwise(text)
 
     def without_menus(kinds: Column) -> Column:
-        # Cutting at the text leaves the runs.
-        menu = lambda run: F.length(F.translate(run, "bx", "")) >= 3
-        return F.array_join(F.transform(F.split(kinds, "t"), lambda run: F.when(menu(run), F.translate(run, "e", "x")).otherwise(run)), "t")
+        def cut(run: Column) -> Column:
+            return F.when(F.length(F.translate(run, "bx", "")) >= 3, F.translate(run, "e", "x")).otherwise(run)
+
+        top, bottom = F.regexp_extract(kinds, "^[bex]*+", 0), F.regexp_extract(kinds, "(?<![bex])[bex]++$", 0)
+        middle = F.substring(kinds, F.length(top) + 1, F.length(kinds) - F.length(top) - F.length(bottom))
+        return F.concat(cut(top), middle, cut(bottom))
 
     # One letter for each line; "x" goes.
-    kinds = let(F.array_join(F.transform(lines, kind), ""), lambda k: F.when(k.rlike("e[bx]*+e[bx]*+e"), without_menus(k)).otherwise(k))
+    kinds = let(F.array_join(F.transform(lines, kind), ""), lambda k: F.when(k.contains("p") & k.contains("e"), without_menus(k)).otherwise(k))
     return let(F.split(kinds, ""), lambda k: F.filter(lines, lambda line, i: F.get(k, i) != "x"))
 
 

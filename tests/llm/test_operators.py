@@ -222,3 +222,26 @@ def test_urls_meet_the_lists_of_their_day(spark):
         spark.createDataFrame(changes, "list string, entry string, changed_at int, listed boolean"),
     )
     assert {r["page_id"]: r["lists"] for r in found.collect()} == {1: ["ads"], 2: [], 3: ["ads"], 4: ["spam"], 5: [], 6: []}
+
+
+def test_verses_lists_code_and_amounts_stay(spark):
+    article = "\n".join(f"Unit {k} rose from $10 to $12 and $15 on Monday, while growth was 5% in 2020, 6% in 2021 and 7% in 2022." for k in "ABCDEFG")
+    poem = "\n".join(f"the {a} comes down\nupon the {b} town," for a, b in zip(WORDS, WORDS[50:64]))
+    listed = article + "\nWhat to bring\n" + "\n".join(f"- {w} and {w}s" for w in WORDS[:20])
+    code = "\n".join(f"def f{i}(x):\n    y = x | {i}\n    return y" for i in range(20))
+    texts = [article, poem, listed, code, f"{article}\n\n{code}"]
+    found = quality.quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["clean_text"] for r in found} == dict(enumerate(texts))
+    # A refrain may repeat too many words for the rules on whole documents; the method itself rejects none of these.
+    assert all(r["kept"] or r["base_failed"] for r in found) and found[0]["kept"] != found[0]["base_failed"]
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [f"term{i}" for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "term7"])), "doc_id long, text string")
+    marks = fingerprints.fingerprints(docs).collect()
+    assert len({r["fingerprint"] for r in marks}) == 2000
+    own = {r["doc_id"]: r["fingerprint"] for r in marks}
+    assert own[7] == own[2000]
+    pairs = spark.createDataFrame([(own[i], own[i + 1]) for i in range(0, 1998, 2)], "a string, b string")
+    assert max(r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()) < 0.12
