@@ -15,13 +15,16 @@ BATCH = "batch_id"
 def response_stream(
     spark: SparkSession,
     folder: str,
-    pattern: str = "api_responses*.parquet",
+    pattern: str = "{api_responses}.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the landed responses of ``folder`` as a stream, under the declared schema.
 
     ``pattern`` matches files in the folder, and tables stored there as folders
-    of part files, which are read whole.
+    of part files, which are read whole. By default it is the one table
+    ``api_responses.parquet``; a feed that lands a file at a time may use
+    ``api_responses-*.parquet``. Braces around a name make it a pattern, which
+    the file source needs in order to accept single files.
     """
     reader = spark.readStream.schema(LANDED_RESPONSES)
     if max_files_per_trigger:

@@ -113,8 +113,6 @@ class ResponseIngest(_Job):
         return out.select(*LANDED_RESPONSES.names)
 
 
-
-
 class TournamentStreamUpsert(_Job):
     """Keep the current-tournaments table up to date from the stream.
 
@@ -271,7 +269,7 @@ class HourlyResponseCounts(_Job):
 def _run(job_cls, spark: SparkSession, root: str, name: str) -> _Job:
     folder = session.new_run_dir(spark, name)
     job = job_cls(spark, folder)
-    return job.run(response_stream(spark, root, "api_responses*.parquet"))
+    return job.run(response_stream(spark, root))
 
 
 def response_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

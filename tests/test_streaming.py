@@ -50,13 +50,13 @@ def run_in_stages(spark, job_cls, feed, name):
     os.makedirs(stream_dir)
     job = job_cls(spark, os.path.join(folder, "job"))
     land(stream_dir, staged, 2)
-    job.run(response_stream(spark, stream_dir, max_files_per_trigger=1))
+    job.run(response_stream(spark, stream_dir, "api_responses-*.parquet", max_files_per_trigger=1))
     first = job.result().count()
     land(stream_dir, staged, PARTS)
     restarted = job_cls(spark, os.path.join(folder, "job"))
-    restarted.run(response_stream(spark, stream_dir, max_files_per_trigger=1))
+    restarted.run(response_stream(spark, stream_dir, "api_responses-*.parquet", max_files_per_trigger=1))
     final = rows_of_spark(restarted.result())
-    restarted.run(response_stream(spark, stream_dir, max_files_per_trigger=1))
+    restarted.run(response_stream(spark, stream_dir, "api_responses-*.parquet", max_files_per_trigger=1))
     again = rows_of_spark(restarted.result())
     assert again == final
     return first, final
@@ -97,10 +97,19 @@ def test_hourly_counts_restart(spark, mid_dir, feed):
 
 def test_ingest_sinks(spark, mid_dir):
     folder = tempfile.mkdtemp(prefix="run-sinks-", dir="/tmp")
-    job = streams.ResponseIngest(spark, folder).run(response_stream(spark, mid_dir, "api_responses.parquet"))
+    job = streams.ResponseIngest(spark, folder).run(response_stream(spark, mid_dir))
     q = rows_of_spark(job.quarantine_table())
     assert q == rows_of_spark(jobs.response_quarantine(spark, mid_dir))
     kinds = {r["kind"] for r in job.valid_table().select("kind").distinct().collect()}
     assert kinds == {"tournaments", "game", "solo_results", "team_results", "team_players"}
     parsed = ResponseBuild(read_responses(spark, mid_dir)).parsed
     assert job.valid_table("tournaments").count() == R.valid(parsed, "tournaments").count()
+
+
+def test_neighbouring_tables_are_not_read(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(os.path.join(small_dir, "api_responses.parquet"))
+    pq.write_table(table, os.path.join(folder, "api_responses.parquet"))
+    pq.write_table(table.slice(0, 3), os.path.join(folder, "api_responses_old.parquet"))
+    assert_same(rows_of_spark(streams.hourly_response_counts(spark, folder)), rows_of_spark(streams.hourly_response_counts(spark, small_dir)))
+    assert response_stream(spark, folder).isStreaming
