@@ -67,7 +67,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(*toxicity.labelled_texts(docs.join(labels.filter(~held_out), "doc_id"), "toxic"))
+    model = toxicity.train_on_labels(docs, labels.filter(~held_out), "toxic")
     return toxicity.toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -196,6 +196,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(r["predicted"] == (r["doc_id"] % 2 == 0 and r["doc_id"] < 40) for r in found) >= len(found) - 2
 
 
+def test_toxic_passage_far_into_a_text_is_learnt(spark):
+    random.seed(6)
+    words = lambda n: " ".join("".join(random.choices("aeioulmnrst", k=6)) for _ in range(n))
+    texts = [f"{words(1500)} you grobnik {words(20)}" if i % 3 == 0 else words(1500) for i in range(150)]
+    docs = table(spark, [*texts, None])
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 150, (F.col("doc_id") % 3 == 0).cast("int")).alias("toxic"))
+    model = toxicity.train_on_labels(docs, labels, "toxic")
+    assert b"grobnik" in model.toxic and b"grobnik" not in model.ordinary
+    found = model.scores([f"{words(1500)} a grobnik {words(9)}", words(1500), ""])
+    assert found[0] > 0.5 > max(found[1:])
+    assert toxicity.train_on_labels(docs, labels.filter("false"), "toxic").scores(["grobnik"])[0] < 0.01
+    assert toxicity.train_on_labels(docs, labels, "toxic", most_chars=1000).scores(["grobnik"])[0] < 0.01
+    assert toxicity.toxicity_scores(docs.filter("false"), model).count() == 0
+
+
 def test_fingerprints_estimate_similarity(spark):
     random.seed(4)
     base = [random.choice(WORDS) for _ in range(600)]
