@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, mixing, ngram_join, packing, quality, secret_scan, tokens, toxicity
+from podium.llm import alignment, decontamination, language_id, merkle, mixing, ngram_join, packing, quality, secret_scan, tokens, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +71,39 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def documents_with_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that a benchmark item holds too, ten or more in a row, and a digest of the items."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    found = decontamination.contamination(_documents(spark, root), items)
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    n_items = F.size("items").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for every document, tried on a copy in which some have a wrong length.
+
+    Every document whose id has a checksum divisible by seven claims one character
+    more than it has, so its proof must fail; all others must be verified.
+    """
+    docs = _documents(spark, root)
+    leaf = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
+    rows = rows.withColumn("claim", F.coalesce("changed", "leaf"))
+    proven = merkle.manifest(rows, tree="lang", leaf="leaf", claim="claim")
+    siblings = F.array_join(F.transform("proof", lambda s: F.substring(s, 2, 64)), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align(_documents(spark, root), _tokenizer(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every use of a document in the flattest mix of sources that repeats none more than four times."""
     docs = _documents(spark, root).select("doc_id", "source", "text")

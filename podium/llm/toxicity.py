@@ -201,7 +201,7 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float | None = Non
 
 
 def train_on_labels(
-    docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", most: int = 3000, most_chars: int = 5_000_000
+    docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", most: int = 3000, most_chars: int = 8_000_000
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the labelled texts.
 
