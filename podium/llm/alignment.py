@@ -24,7 +24,7 @@ from podium.llm.texts import byte_slices, text_batches, tidy
 from podium.llm.tokens import _SAFE_CUT, _SPACE_BESIDE_WHITE
 from podium.session import materialize
 
-_WORDS_AT_ONCE = 50  # encoded together; longer texts take the tokenizers more time for each word
+_WORDS_AT_ONCE = 150  # encoded together; longer texts take the tokenizers more time for each word
 
 
 def byte_tokens(tokenizer_json: str) -> dict[int, bytes]:
@@ -69,40 +69,37 @@ class Aligner:
         self._older: dict[str, tuple] = {}
         self._memo_words = memo_words
 
-    def _aligned(self, word: str, a: list[int], b: list[int]) -> tuple:
-        """``(tokens of A, tokens of B, groups as text, links)`` of a word, or Nones if a tokenizer changes its bytes."""
-        whole = b" " + word.encode()
-        parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return 0, 0, None, b""
-        groups, links = [], []
-        i = j = from_i = from_j = end_a = end_b = 0
-        while i < len(a) or j < len(b):
-            if end_a <= end_b:
-                end_a += len(parts_a[i])
-                i += 1
-            else:
-                end_b += len(parts_b[j])
-                j += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                links.append(a[i - 1] * self.n_b + b[j - 1])
-                from_i, from_j = i, j
-        return len(a), len(b), ";".join(groups), np.array(links, "<u8").tobytes()
-
     def _encode(self, words: list[str]) -> list[tuple]:
-        """Encode words that stand in one text, with single spaces between them, and cut the tokens at its words."""
+        """``(tokens of A, tokens of B, groups as text, links)`` of words that stand in one text, with single spaces between them.
+
+        The reported spans cut the tokens at the words; the bytes of the tokens
+        tell where those of both end together. A word whose bytes a tokenizer
+        changes has no groups, not even an empty text.
+        """
         text = " ".join(words)
-        a = self._a.encode(" " + text, add_special_tokens=False)
-        b = self._b.encode(text, return_type="proto").pieces
-        chars = np.cumsum([len(w) + 1 for w in words])
-        octets = np.cumsum([len(w.encode()) + 1 for w in words]) - 1  # the first space is not in the text
-        cut_a = np.searchsorted([start for start, _ in a.offsets], chars).tolist()
-        cut_b = np.searchsorted([p.begin for p in b], octets).tolist()
-        ids_a, ids_b = a.ids, [p.id for p in b]
-        return [
-            self._aligned(w, ids_a[i:k], ids_b[j:m]) for w, i, k, j, m in zip(words, [0, *cut_a], cut_a, [0, *cut_b], cut_b)
-        ]
+        encoding = self._a.encode(" " + text, add_special_tokens=False)
+        a, pieces = encoding.ids, self._b.encode(text, return_type="proto").pieces
+        b, begins = zip(*[(p.id, p.begin) for p in pieces]) if pieces else ((), ())
+        whole = (" " + text).encode()
+        parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
+        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
+            return [(0, 0, None, b"")] if len(words) == 1 else [f for w in words for f in self._encode([w])]
+        _, last_a, last_b = np.intersect1d(
+            np.cumsum(list(map(len, parts_a))), np.cumsum(list(map(len, parts_b))), assume_unique=True, return_indices=True
+        )
+        links = (np.array(a, np.uint64)[last_a] * np.uint64(self.n_b) + np.array(b, np.uint64)[last_b]).tobytes()
+        cut_a = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([len(w) + 1 for w in words]))
+        cut_b = np.searchsorted(begins, np.cumsum([len(w.encode()) + 1 for w in words]) - 1)  # the first space is not in the text
+        cut = np.searchsorted(last_a, cut_a).tolist()
+        text_a, text_b = list(map(str, a)), list(map(str, b))
+        groups, i, j = [], 0, 0
+        for k, m in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
+            own = text_a[i] if k == i + 1 else ",".join(text_a[i:k])
+            other = text_b[j] if m == j + 1 else ",".join(text_b[j:m])
+            groups.append(f"{own}|{other}")
+            i, j = k, m
+        n_a, n_b = np.diff(cut_a, prepend=0).tolist(), np.diff(cut_b, prepend=0).tolist()
+        return [(x, y, ";".join(groups[g:h]), links[8 * g : 8 * h]) for x, y, g, h in zip(n_a, n_b, [0, *cut], cut)]
 
     def words(self, words: list[str]) -> list[tuple]:
         """The alignment of each word, preceded by a space."""
