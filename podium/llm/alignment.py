@@ -147,7 +147,7 @@ def align(docs: DataFrame, byte_tokenizer: str | Path, piece_model: str | Path,
     """
     tokenizer_json, model = Path(byte_tokenizer).read_text(encoding="utf-8"), Path(piece_model).read_bytes()
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    fields = [T.StructField("id", rows.schema["id"].dataType), *T._parse_datatype_string("n_a long, n_b long, n_groups long, groups string, links binary")]
+    fields = [T.StructField("id", rows.schema["id"].dataType), *T.StructType.fromDDL("n_a long, n_b long, n_groups long, groups string, links binary")]
     names = [f.name for f in fields]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +201,7 @@ def score_links(aligned: DataFrame, pieces: int = 32_000) -> DataFrame:
     np.maximum.at(most, (link % pieces).astype(np.int64), n)
     best = n == most[(link % pieces).astype(np.int64)]
     kept = [c for c in stored.columns if c != "links"]
-    fields = [*stored.select(*kept).schema, *T._parse_datatype_string("n_links long, n_best long, count_sum long")]
+    fields = [*stored.select(*kept).schema, *T.StructType.fromDDL("n_links long, n_best long, count_sum long")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

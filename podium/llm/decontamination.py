@@ -178,7 +178,7 @@ def _candidates(docs: DataFrame, table: np.ndarray, short: list[int]) -> DataFra
                         ]
                         yield pa.RecordBatch.from_arrays(columns, names)
 
-    fields = [docs.schema["row"], docs.schema["id"], *T._parse_datatype_string("n_words long, start long, words int, key binary")]
+    fields = [docs.schema["row"], docs.schema["id"], *T.StructType.fromDDL("n_words long, start long, words int, key binary")]
     names = [f.name for f in fields]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
     return docs.mapInArrow(tidy(scan), schema)
