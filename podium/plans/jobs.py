@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import session
-from podium.operators import cleaning, ingest, measures, quality, reports, star, views
+from podium.operators import cleaning, history, ingest, measures, quality, reports, star, views
 from podium.plans.responses import REPORT_DATE, ResponseBuild, csv_roundtrip, write_extract
 from podium.plans.star import PublishedStar, StarBuild, publish_star
 from podium.schemas import PAYOUT_COLUMNS, TOURNAMENT_COLUMNS
-
+from podium.sources.keyed import KeyedTable
 from podium.sources.staged import StagedTables, drop_load_position, read_responses
 
 # Game names of the default allowlist, as a results pull is usually configured.
@@ -392,15 +392,29 @@ def game_name_lookup(spark, root):
     return _responses(spark, root).lookup
 
 
-def tournament_state_upsert(spark, root, current=None):
-    """Merge every landed page into a table of current tournaments and return the stored result.
+def tournament_state_upsert(spark, root, folder=None):
+    """Merge every landed page into the table of current tournaments under ``folder`` and return it.
+
+    A later run with the same folder goes on from there, reading and writing only
+    the buckets of the tournaments that its pages list. Without a folder the pages
+    found a table of their own.
+    """
+    folder = folder or session.new_run_dir(spark, "current_tournaments")
+    table = KeyedTable(spark, folder, ingest.empty_current(spark).schema, "TournamentId")
+    table.merge(_responses(spark, root).page_rows, ingest.upsert_latest)
+    return ingest.current_view(table.read())
+
+
+def tournament_version_history(spark, root, folder=None):
+    """Every published version of each tournament, with its period of validity.
 
-    ``current`` is the table so far, with the columns of
-    ``ingest.empty_current``; without it the pages found the table.
+    It tells why a figure was what it was before a pool or date was corrected. The
+    landed pages are merged into the history under ``folder``, in any order and as
+    often as wanted; without a folder they found one of their own.
     """
-    current = ingest.empty_current(spark) if current is None else current
-    merged = ingest.upsert_latest(current, _responses(spark, root).page_rows)
-    return ingest.current_view(session.materialize(merged, "current_tournaments"))
+    table = KeyedTable(spark, folder or session.new_run_dir(spark, "tournament_history"), history.LISTINGS, "TournamentId")
+    table.merge(_responses(spark, root).page_rows, history.merge_listings)
+    return history.version_history(table.read())
 
 
 def tournaments_named(spark, root):

@@ -672,6 +672,20 @@ FROM paid
 """
 )
 
+TOURNAMENT_VERSION_HISTORY_SQL = f"""
+WITH {RESPONSE_CTES.strip()},
+seen AS (
+  SELECT *, lag((GameId, TournamentName, StartDate, EndDate, Location, Teamplay, TotalUSDPrize)) OVER w AS b, row_number() OVER w AS k
+  FROM page_rows WHERE TournamentId IS NOT NULL
+  WINDOW w AS (PARTITION BY TournamentId ORDER BY fetched_at, response_id, position)),
+firsts AS (
+  SELECT * FROM seen
+  WHERE k = 1 OR b IS DISTINCT FROM (GameId, TournamentName, StartDate, EndDate, Location, Teamplay, TotalUSDPrize))
+SELECT TournamentId, CAST(row_number() OVER v AS INTEGER) AS version, GameId, TournamentName, StartDate, EndDate, Location, Teamplay,
+       TotalUSDPrize, fetched_at AS valid_from, lead(fetched_at) OVER v AS valid_to
+FROM firsts WINDOW v AS (PARTITION BY TournamentId ORDER BY k)"""
+
+
 def all_queries() -> dict[str, str]:
     """Every reference query by the name of the job it states."""
     out = {}

@@ -16,6 +16,7 @@ from podium import session
 from podium.operators import ingest
 from podium.schemas import LANDED_RESPONSES
 from podium.sources import responses as R
+from podium.sources.keyed import KeyedTable
 from podium.streaming.batches import BATCH, BatchLog, response_stream, run_to_end
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -116,24 +117,21 @@ class ResponseIngest(_Job):
 class TournamentStreamUpsert(_Job):
     """Keep the current-tournaments table up to date from the stream.
 
-    Each micro-batch upserts its listed tournaments (reduced to the latest
-    version per id) into a keyed table stored as batch partitions; reading
-    merges them with the same latest-version rule, so a late, older fetch never
-    replaces a newer one.
+    Each micro-batch is merged into a table keyed by tournament and touches only
+    the buckets of those it lists. The latest version wins, so a late, older
+    fetch never replaces a newer one, and a batch that is replayed after an
+    interruption changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = BatchLog(spark, f"{self.folder}/versions", ingest.empty_current(spark).schema)
+        self.current = KeyedTable(spark, f"{self.folder}/current", ingest.empty_current(spark).schema, "TournamentId")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.tournament_page_rows(R.parse_responses(batch))
-        self.versions.write(ingest.upsert_latest(ingest.empty_current(self.spark), rows), batch_id)
+        self.current.merge(ingest.tournament_page_rows(R.parse_responses(batch)), ingest.upsert_latest)
 
     def result(self) -> DataFrame:
-        state = self.versions.read().drop(BATCH)
-        merged = ingest.upsert_latest(ingest.empty_current(self.spark), state)
-        return ingest.current_view(merged)
+        return ingest.current_view(self.current.read())
 
 
 RESULT_KINDS = ("solo_results", "team_results", "team_players")

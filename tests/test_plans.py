@@ -22,6 +22,7 @@ WRITERS = {
     "api_to_clean_fact",
     "payout_csv_roundtrip",
     "tournament_state_upsert",
+    "tournament_version_history",
 }
 JOBS = sorted(
     name

@@ -56,14 +56,13 @@ def test_extract_rerun_replaces_the_earlier_one(spark, small_dir):
 
 
 def test_upsert_into_existing_table_changes_nothing_twice(spark, small_dir):
-    from podium.operators import ingest
-    from podium.plans.responses import ResponseBuild
-    from podium.sources.staged import read_responses
-
-    pages = ResponseBuild(read_responses(spark, small_dir)).page_rows
-    half = ingest.upsert_latest(ingest.empty_current(spark), pages.filter(F.col("response_id") % 2 == 0))
+    part, table = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    landed = spark.read.parquet(f"{small_dir}/api_responses.parquet")
+    landed.filter(F.col("response_id") % 2 == 0).write.parquet(f"{part}/api_responses.parquet")
     whole = rows_of_spark(jobs.tournament_state_upsert(spark, small_dir))
-    assert rows_of_spark(jobs.tournament_state_upsert(spark, small_dir, current=half)) == whole
+    assert jobs.tournament_state_upsert(spark, part, folder=table).count()
+    for _ in range(2):
+        assert rows_of_spark(jobs.tournament_state_upsert(spark.newSession(), small_dir, folder=table)) == whole
 
 
 def test_totals_over_an_empty_fact(spark, small_dir):
