@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import session
-from podium.operators import cleaning, history, ingest, measures, quality, reports, star, views
+from podium.operators import cleaning, cube, history, ingest, measures, quality, reports, star, views
 from podium.plans.responses import REPORT_DATE, ResponseBuild, csv_roundtrip, write_extract
 from podium.plans.star import PublishedStar, StarBuild, publish_star
 from podium.schemas import PAYOUT_COLUMNS, TOURNAMENT_COLUMNS
@@ -265,6 +265,11 @@ def kpi_by_month(spark, root):
     return measures.core_measures(fact, ("YearMonth",))
 
 
+def report_slice_cube(spark, root):
+    """The report's measures for every choice of game, country and month, so that a dashboard only looks them up."""
+    return cube.report_slice_cube(_fact(spark, root))
+
+
 def window_momentum_by_game(spark, root, anchor=REPORT_DATE):
     return measures.window_momentum(_fact(spark, root), ("GameId",), anchor, 180)
 

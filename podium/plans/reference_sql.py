@@ -672,6 +672,14 @@ FROM paid
 """
 )
 
+REPORT_SLICE_CUBE_SQL = _with(
+    """
+SELECT GameId, CountryCode, YearMonth, grouping(GameId) = 1 AS all_games, grouping(CountryCode) = 1 AS all_countries,
+       grouping(YearMonth) = 1 AS all_months, count(*) AS payouts, sum(PrizeUSD) AS prize_usd, count(DISTINCT TournamentId) AS tournaments,
+       count(DISTINCT PlayerId) AS players, count(DISTINCT CountryCode) FILTER (WHERE CountryCode <> 'ZZ') AS countries
+FROM (SELECT *, CAST(year(EndDate) * 100 + month(EndDate) AS INTEGER) AS YearMonth FROM clean)
+GROUP BY CUBE (GameId, CountryCode, YearMonth)"""
+)
 TOURNAMENT_VERSION_HISTORY_SQL = f"""
 WITH {RESPONSE_CTES.strip()},
 seen AS (
