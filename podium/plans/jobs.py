@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from podium import session
 from podium.operators import cleaning, cube, history, ingest, measures, quality, reports, star, views
+from podium.plans import history_merge
 from podium.plans.responses import REPORT_DATE, ResponseBuild, csv_roundtrip, write_extract
-from podium.plans.star import PublishedStar, StarBuild, publish_star
+from podium.plans.star import PublishedStar, StarBuild, new_star_root, publish_star
 from podium.schemas import PAYOUT_COLUMNS, TOURNAMENT_COLUMNS
 from podium.sources.keyed import KeyedTable
 from podium.sources.staged import StagedTables, drop_load_position, read_responses
@@ -487,6 +488,23 @@ def api_to_clean_fact(spark, root, as_of=REPORT_DATE):
     return publish_star(StarBuild(staged)).clean_fact()
 
 
+def history_merge_refresh(spark, root, folder=None, as_of=REPORT_DATE, go_on=False):
+    """Merge the landed pull into the staged history and publish one star over both; return its clean fact.
+
+    The star, the merged staged tables and the quarantined responses are published
+    together under ``folder``, where ``PublishedStar.latest`` opens them from any
+    session and a rerun takes their place. With ``go_on`` the history is what was
+    merged there last, instead of the staged tables.
+    """
+    build = _responses(spark, root, as_of=as_of)
+    pull = history_merge.typed(StagedTables(spark, write_extract(build).root, fmt="csv"))
+    before = history_merge.merged_history(spark, folder) if go_on else history_merge.typed(StagedTables(spark, root))
+    snapshot = new_star_root(spark, folder)
+    merged = history_merge.store_merged(history_merge.merge_pull(before, pull), snapshot)
+    build.quarantine.write.mode("errorifexists").parquet(f"{snapshot}/quarantine")
+    return publish_star(StarBuild(merged), folder, snapshot).clean_fact()
+
+
 def concentration_leaders(spark, root, as_of=REPORT_DATE, n=10):
     """The ``n`` games whose prize is most concentrated in few countries (highest HHI)."""
     conc = views.game_concentration(views.game_country(_fact(spark, root), as_of, 365))

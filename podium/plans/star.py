@@ -198,18 +198,24 @@ def _star_folder(spark: SparkSession) -> str:
     return f"{session.shared_root(spark)}/podium/star"
 
 
-def publish_star(build: StarBuild, folder: str | None = None) -> PublishedStar:
+def new_star_root(spark: SparkSession, folder: str | None = None) -> str:
+    """A fresh folder for one snapshot under ``folder``."""
+    return f"{folder or _star_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def publish_star(build: StarBuild, folder: str | None = None, root: str | None = None) -> PublishedStar:
     """Write the star, audits, reconciliation and clean fact into a new snapshot under ``folder``.
 
     Each table is replaced in full: once a rerun's snapshot is complete,
     ``PublishedStar.latest(spark, folder)`` opens it and the views point at it,
     so readers never see a half-written table. The clean
     fact and the reconciliation are computed from the written facts, so the
-    deduplication runs once.
+    deduplication runs once. ``root`` is a folder from ``new_star_root`` that holds
+    tables to be published with the star.
     """
     spark = build.spark
     folder = folder or _star_folder(spark)
-    root = f"{folder}/run-{uuid.uuid4().hex}"
+    root = root or new_star_root(spark, folder)
     # The cleaned staging tables feed two published tables each; compute them once.
     payouts = build.payouts_clean.select(*PAYOUT_COLUMNS)
     payouts.write.mode("errorifexists").parquet(f"{root}/staging_payouts_clean")

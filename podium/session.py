@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -57,20 +58,23 @@ def publish_version(spark: SparkSession, folder: str, path: str) -> None:
     """Name ``path`` as the newest complete output kept under ``folder``.
 
     Outputs are never overwritten, so earlier readers are not disturbed and a
-    failed run leaves the last complete one in force.
+    failed run leaves the last complete one in force. The names are kept as text
+    in ``<folder>/versions``, CSV files with a header and the columns ``version``
+    and ``path``: any tool finds the newest output in the last of their lines, in
+    that order.
     """
     try:
         version = _versions(spark, folder).agg({"version": "max"}).first()[0] + 1
     except AnalysisException:  # nothing has been published here yet
         version = 0
     row = spark.createDataFrame([(version, path)], "version long, path string")
-    row.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    row.coalesce(1).write.mode("append").option("header", True).csv(f"{folder}/versions")
 
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete output under ``folder``, from any session."""
-    return _versions(spark, folder).orderBy("version", ascending=False).first()["path"]
+    return _versions(spark, folder).orderBy(F.desc("version"), F.desc("path")).first()["path"]
 
 
 def _versions(spark: SparkSession, folder: str):
-    return spark.read.schema("version long, path string").parquet(f"{folder}/versions")
+    return spark.read.schema("version long, path string").option("header", True).csv(f"{folder}/versions")

@@ -20,6 +20,7 @@ WRITERS = {
     "analysis_views_refresh",
     "api_payout_extract",
     "api_to_clean_fact",
+    "history_merge_refresh",
     "payout_csv_roundtrip",
     "tournament_state_upsert",
     "tournament_version_history",
