@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -52,9 +53,9 @@ def piece_bytes(processor) -> list[bytes]:
 
 
 class Aligner:
-    """Aligned tokens of words, of which it remembers the 200,000 to 400,000 used last."""
+    """Aligned tokens of words, of which it remembers the 50,000 to 100,000 used last."""
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes, memo_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, piece_model: bytes, memo_words: int = 50_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -121,15 +122,12 @@ class Aligner:
         """``(tokens of A, tokens of B, groups, links)`` of each text; empty ones and changed ones have none."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
         odd = pc.match_substring_regex(texts, _SPACE_BESIDE_WHITE).to_numpy(zero_copy_only=False)
-        cut = pa.array([_SAFE_CUT.split(t) if o else t.split(" ") for t, o in zip(texts.to_pylist(), odd)], pa.list_(pa.string()))
-        places = cut.offsets.to_pylist()
-        distinct = cut.flatten().dictionary_encode()
-        aligned = self.words(distinct.dictionary.to_pylist())
-        codes = distinct.indices.to_pylist()
-        for text, start, end in zip(texts.to_pylist(), places, places[1:]):
-            of_text = [aligned[c] for c in codes[start:end]]
-            n_a, n_b, groups, links = zip(*of_text)
-            if text and None not in groups:
+        cut = [_SAFE_CUT.split(t) if o else t.split(" ") for t, o in zip(texts.to_pylist(), odd)]
+        distinct = list(dict.fromkeys(chain.from_iterable(cut)))
+        aligned = dict(zip(distinct, self.words(distinct)))
+        for words in cut:
+            n_a, n_b, groups, links = zip(*map(aligned.__getitem__, words))
+            if words != [""] and None not in groups:
                 yield sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
             else:
                 yield 0, 0, "", b""
