@@ -125,14 +125,26 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets, np.array(free, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096, exchanges: int = 3) -> DataFrame:
+def packing_tasks(bins: float, rows: int, usual: int, bins_per_task: int, rows_per_task: int) -> int:
+    """How many tasks share the packing.
+
+    Small tables get a task for every ``bins_per_task`` sequences, up to the
+    ``usual`` number of tasks. Beyond it tasks grow instead, until each holds
+    ``rows_per_task`` rows, which is what bounds its memory.
+    """
+    return max(1, min(round(bins / bins_per_task), usual), -(-rows // rows_per_task))
+
+
+def pack(
+    pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096, rows_per_partition: int = 500_000, exchanges: int = 3
+) -> DataFrame:
     """Assign every row of ``pieces`` a ``sequence_id`` and an ``offset`` in it.
 
     ``pieces`` has a ``length`` column (1 to ``capacity``); its other columns
     are returned as they are, except earlier ``sequence_id``, ``offset`` and
-    ``settled`` columns, which are replaced. A task holds
-    the pieces of about ``bins_per_partition`` sequences. Up to ``exchanges``
-    times, partitions that miss their lower bound exchange the pieces of their
+    ``settled`` columns, which are replaced. A task holds the pieces of about
+    ``bins_per_partition`` sequences, in large tables those of more, but about
+    ``rows_per_partition`` pieces at most. Up to ``exchanges`` times, partitions that miss their lower bound exchange the pieces of their
     unfilled sequences.
     """
     with text_batches(pieces.sparkSession):  # the pieces may be yet to be cut from whole texts
@@ -159,12 +171,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, bins_per_partition: int = 4096
 
         return tidy(run)
 
+    usual = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     done, left = None, pieces
     for turn in range(exchanges + 1):
-        tokens = left.agg(F.sum("length")).first()[0]
+        tokens, rows = left.agg(F.sum("length"), F.count("*")).first()
         if tokens is None:
             break
-        parts = max(1, round(tokens / capacity / bins_per_partition))
+        parts = packing_tasks(tokens / capacity, rows, usual, bins_per_partition, rows_per_partition)
         # Any deterministic spread will do; another one each turn mixes the partitions.
         spread = F.xxhash64(F.lit(turn), *[F.col(c) for c in names])
         packed = materialize(

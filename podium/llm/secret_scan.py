@@ -56,7 +56,12 @@ MORE_RULES = (
     Rule("code_host", rb"gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("chat", rb"xox[abeprs]-[A-Za-z0-9-]+", 15),
     Rule("map_key", rb"AIza[A-Za-z0-9_-]+", 39),
-    Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    # A first part that no token follows is passed over whole, so that long runs of such text are read once.
+    Rule(
+        "web_token",
+        rb"eyJ[A-Za-z0-9_-]++((?:\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)?)",
+        probe=rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+",
+    ),
 )
 RULES = BASE_RULES + MORE_RULES
 

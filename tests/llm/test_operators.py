@@ -53,6 +53,11 @@ def test_packing_is_gapless_and_near_its_bound(spark):
     assert packing.pack(pieces.filter("false"), capacity=64).count() == 0
 
 
+def test_packing_tasks_grow_with_the_table():
+    tasks = lambda bins, rows: packing.packing_tasks(bins, rows, usual=200, bins_per_task=4096, rows_per_task=500_000)
+    assert [tasks(1, 1), tasks(41_000, 100_000), tasks(10_000_000, 40_000_000), tasks(10_000_000_000, 40_000_000_000)] == [1, 10, 200, 80_000]
+
+
 def test_bin_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(0)
     for _ in range(200):
@@ -111,6 +116,19 @@ def test_secret_spans_equal_the_expressions():
         assert [s for s in spans if s[1] < 3] == sorted(want)
 
 
+def test_web_tokens_equal_their_expression_and_long_runs_are_read_once():
+    """Made-up tokens; the last text would take minutes if every start in it were tried to its end."""
+    random.seed(5)
+    token = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+    texts = ["".join(random.choices(["eyJ", ".", "a", " ", "eyJb.eyJc.", "-"], k=random.randint(1, 25))) for _ in range(2000)]
+    texts.append("eyJ" * 200_000 + " eyJa.eyJb.c")
+    number = [r.kind for r in secret_scan.RULES].index("web_token")
+    found = secret_scan.scanner_of(secret_scan.RULES).spans(pa.array(texts))
+    for text, spans in zip(texts[:-1], found):
+        assert [(s, e) for s, n, e in spans if n == number] == [m.span() for m in token.finditer(text)]
+    assert [(s, e) for s, n, e in found[-1] if n == number] == [(600_001, 600_012)]
+
+
 def test_masked_text_has_no_secret_left(spark):
     docs = spark.createDataFrame([("é token = abcdef0123 and password=" + "ab" * 20 + "!",), (None,), ("plain",)], "text string")
     masked = docs.select(secret_scan.masked(F.col("text"), secret_scan.secret_spans("text")).alias("text"))
