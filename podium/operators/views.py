@@ -86,26 +86,27 @@ def velocity_periods(as_of, days: int = 180):
     return [("P1", *p1), ("P0", *p0)]
 
 
-def period_label(periods, date_col: str = "EndDate") -> Column:
-    """The label of the period holding the date, NULL outside every period.
+def in_periods(rows: DataFrame, periods, date_col: str = "EndDate") -> DataFrame:
+    """Each row once for every period that holds its date, with that period's label in ``period``.
 
-    A handful of literal periods is a ``CASE`` expression, not a join.
+    ``periods`` are ``(label, first day, day after the last)`` and may overlap; a
+    label is a value or a constant column. Each period becomes one row a day, so
+    that rows meet their periods by equality of the day.
     """
-    d = F.col(date_col)
-    expr = None
-    for label, start, end in periods:
-        hit = (d >= F.lit(start)) & (d < F.lit(end))
-        expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
-    return expr
-
-
-def period_aggregate(fact: DataFrame, periods) -> DataFrame:
+    periods = [(F.lit(label), start, end) for label, start, end in periods if start < end]
+    if not periods:
+        return rows.filter("false").withColumn("period", F.lit(None).cast("string"))
+    date = F.col(date_col)
+    rows = rows.filter((date >= F.lit(min(p[1] for p in periods))) & (date < F.lit(max(p[2] for p in periods))))
+    listed = F.array(*[F.struct(label.alias("period"), F.lit(a).alias("_from"), F.lit(b).alias("_to")) for label, a, b in periods])
+    days = rows.sparkSession.range(1).select(F.inline(listed))
+    days = days.select("period", F.explode(F.sequence("_from", F.date_sub("_to", 1))).alias("_day"))
+    return rows.join(days, date == F.col("_day")).drop("_day")
+
+
+def period_aggregate(fact: DataFrame, periods, by=GAME) -> DataFrame:
     """Per period and game: prize (ZZ included), distinct tournaments, distinct known countries."""
-    lo = min(p[1] for p in periods)
-    hi = max(p[2] for p in periods)
-    rows = fact.filter((F.col("EndDate") >= F.lit(lo)) & (F.col("EndDate") < F.lit(hi)))
-    rows = rows.withColumn("period", period_label(periods)).filter(F.col("period").isNotNull())
-    return rows.groupBy("period", *GAME).agg(
+    return in_periods(fact, periods).groupBy("period", *by).agg(
         F.sum("PrizeUSD").cast(CENT_SUM).alias("prize"),
         F.count_distinct("TournamentId").cast("bigint").alias("tourneys"),
         F.count_distinct(F.when(known_country(), F.col("CountryCode"))).cast("bigint").alias("countries"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import session
-from podium.operators import cleaning, cube, history, ingest, measures, quality, reports, star, views
+from podium.operators import cleaning, cube, history, ingest, measures, quality, reports, seasons, star, title_mix, views
 from podium.plans import history_merge
 from podium.plans.responses import REPORT_DATE, ResponseBuild, csv_roundtrip, write_extract
 from podium.plans.star import PublishedStar, StarBuild, new_star_root, publish_star
@@ -26,6 +26,13 @@ DEFAULT_ALLOWLIST = ("tactical valor", "kōgen strike", "décima liga fútbol")
 # Report slicer defaults: four countries and the first half of 2025.
 SLICE_COUNTRIES = ("US", "KR", "DE", "BR")
 SLICE_DATES = ("2025-01-01", "2025-06-30")
+# Seasons of the report: name, first and last day.
+SEASONS = (
+    ("last_365_days", "2024-09-08", "2025-09-07"),
+    ("last_90_days", "2025-06-10", "2025-09-07"),
+    ("year_to_date", "2025-01-01", "2025-09-07"),
+    ("spring", "2025-03-01", "2025-05-31"),
+)
 
 
 def _star(spark: SparkSession, root: str) -> StarBuild:
@@ -358,6 +365,16 @@ def title_screen(spark, root, as_of=REPORT_DATE):
     return reports.title_screen(scorecard(_fact(spark, root), as_of), 0.10, 0.60)
 
 
+def sponsor_title_mix(spark, root, as_of=REPORT_DATE):
+    """The games a sponsor should back together, so that the prize money spreads over countries best."""
+    return title_mix.sponsor_title_mix(views.game_country(_fact(spark, root), as_of, 365))
+
+
+def season_report(spark, root, periods=SEASONS):
+    """Each game's seasons against the same days a year earlier, so that the event calendar does not pass for growth."""
+    return seasons.season_report(_fact(spark, root), periods)
+
+
 def momentum_class(spark, root, as_of=REPORT_DATE):
     return reports.momentum_class(views.game_velocity(_fact(spark, root), as_of, 180))
 

@@ -680,6 +680,22 @@ SELECT GameId, CountryCode, YearMonth, grouping(GameId) = 1 AS all_games, groupi
 FROM (SELECT *, CAST(year(EndDate) * 100 + month(EndDate) AS INTEGER) AS YearMonth FROM clean)
 GROUP BY CUBE (GameId, CountryCode, YearMonth)"""
 )
+SEASON_REPORT_SQL = _with(
+    """
+SELECT season, GameId, CAST(coalesce(sum(PrizeUSD) FILTER (WHERE now), 0) AS DECIMAL(24,2)) AS prize_usd,
+       CAST(coalesce(sum(PrizeUSD) FILTER (WHERE before), 0) AS DECIMAL(24,2)) AS prize_before,
+       CASE WHEN sum(PrizeUSD) FILTER (WHERE before) > 0
+            THEN CAST(coalesce(sum(PrizeUSD) FILTER (WHERE now), 0) - sum(PrizeUSD) FILTER (WHERE before) AS DOUBLE)
+                 / CAST(sum(PrizeUSD) FILTER (WHERE before) AS DOUBLE) END AS growth,
+       count(DISTINCT TournamentId) FILTER (WHERE now) AS tournaments, count(DISTINCT TournamentId) FILTER (WHERE before) AS tournaments_before,
+       count(DISTINCT CountryCode) FILTER (WHERE now AND CountryCode <> 'ZZ') AS countries,
+       count(DISTINCT CountryCode) FILTER (WHERE before AND CountryCode <> 'ZZ') AS countries_before
+FROM (SELECT c.*, season, EndDate BETWEEN a AND b AS now, EndDate BETWEEN a - INTERVAL 1 YEAR AND b - INTERVAL 1 YEAR AS before
+      FROM clean c, (VALUES ('last_365_days', DATE '2024-09-08', DATE '2025-09-07'), ('last_90_days', DATE '2025-06-10', DATE '2025-09-07'),
+                            ('year_to_date', DATE '2025-01-01', DATE '2025-09-07'), ('spring', DATE '2025-03-01', DATE '2025-05-31')) s(season, a, b))
+WHERE now OR before
+GROUP BY season, GameId"""
+)
 TOURNAMENT_VERSION_HISTORY_SQL = f"""
 WITH {RESPONSE_CTES.strip()},
 seen AS (
