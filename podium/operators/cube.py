@@ -1,64 +1,44 @@
 """The report's measures for every choice of its slicers, subtotals included.
 
-Distinct tournaments and players do not add up over slicers, but sets of them do. The
-fact is aggregated once into one row per game, country, month and 64 neighbouring ids,
-whose bits tell which of them occur. Every subtotal is an ``OR`` over the rows of a
-finer one, so the eight groupings cost little more than the first, and all counts stay
-exact.
+Payouts and prize add up over slicers; distinct tournaments and players do not. For
+those, the fact's ids and slicers alone are gathered by id, and each id is counted once
+in every subtotal where it is, so that only counts are shuffled afterwards.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import UNKNOWN_COUNTRY
+from podium.operators.cleaning import gather
 from podium.session import materialize
 
 SLICERS = {"GameId": "all_games", "CountryCode": "all_countries", "YearMonth": "all_months"}
-#: Each grouping and the finer one that it is rolled up from.
-_ROLLUPS = [
-    (("GameId", "CountryCode"), ("GameId", "CountryCode", "YearMonth")),
-    (("GameId", "YearMonth"), ("GameId", "CountryCode", "YearMonth")),
-    (("CountryCode", "YearMonth"), ("GameId", "CountryCode", "YearMonth")),
-    (("GameId",), ("GameId", "YearMonth")),
-    (("CountryCode",), ("GameId", "CountryCode")),
-    (("YearMonth",), ("GameId", "YearMonth")),
-    ((), ("YearMonth",)),
-]
+_CELL = [*SLICERS, *SLICERS.values()]
 _MONEY = "decimal(24,2)"
 
 
-def _id_bits(fact: DataFrame) -> DataFrame:
-    """The fact as sets of ids: ``ids`` says of what, ``word`` which 64 of them, ``bits`` which of these.
+def _in_each_cell(rows: DataFrame) -> DataFrame:
+    """Each row once for every subtotal that it is part of: slicers left out are null and flagged."""
 
-    Payouts and prize stand on the rows of tournaments, so each counts once.
-    """
-
-    def entry(ids: str, payouts, prize):
-        return F.struct(F.lit(ids[0]).alias("ids"), F.col(ids).alias("id"), payouts.cast("long").alias("payouts"), prize.cast(_MONEY).alias("prize"))
-
-    month = (F.year("EndDate") * 100 + F.month("EndDate")).alias("YearMonth")
-    entries = F.array(entry("TournamentId", F.lit(1), F.col("PrizeUSD")), entry("PlayerId", F.lit(0), F.lit(None)))
-    rows = fact.select("GameId", "CountryCode", month, F.explode(entries).alias("e"))
-    bit = F.expr("shiftleft(1L, cast(e.id & 63 AS int))")
-    return rows.select(*SLICERS, "e.ids", F.shiftright("e.id", 6).alias("word"), bit.alias("bits"), "e.payouts", "e.prize")
+    def cell(left_out):
+        slicers = [F.when(F.lit(not out), F.col(c)).alias(c) for c, out in zip(SLICERS, left_out)]
+        return F.struct(*slicers, *[F.lit(out).alias(flag) for flag, out in zip(SLICERS.values(), left_out)])
 
-
-def _merged(rows: DataFrame, by) -> DataFrame:
-    return rows.groupBy(*by, "ids", "word").agg(
-        F.bit_or("bits").alias("bits"), F.sum("payouts").alias("payouts"), F.sum("prize").cast(_MONEY).alias("prize")
-    )
+    cells = F.array(*[cell(left_out) for left_out in product((False, True), repeat=len(SLICERS))])
+    others = [c for c in rows.columns if c not in SLICERS]
+    return rows.select(*others, F.explode(cells).alias("cell")).select(*others, "cell.*")
 
 
-def _labelled(rows: DataFrame, by, **measures) -> DataFrame:
-    """``rows`` in the cube's layout: slicers outside ``by`` are null and flagged."""
-    slicers = [(F.col(c) if c in by else F.lit(None).cast(t)).alias(c) for c, t in zip(SLICERS, ("long", "string", "int"))]
-    flags = [F.lit(c not in by).alias(flag) for c, flag in SLICERS.items()]
-    kinds = {"payouts": "long", "prize_usd": _MONEY, "tournaments": "long", "players": "long", "countries": "long"}
-    return rows.select(*slicers, *flags, *[measures.get(m, F.lit(None if m == "prize_usd" else 0)).cast(t).alias(m) for m, t in kinds.items()])
+def _distinct_ids(rows: DataFrame, key: str, name: str) -> list[DataFrame]:
+    """The number of distinct ids per cell, as parts that add up: no id is in two of them."""
+    ids = rows.select(key, *SLICERS).filter(F.col(key).isNotNull())
+    parts = [part for part in gather(ids, ids, key) if part is not None]
+    return [_in_each_cell(part.distinct()).distinct().groupBy(*_CELL).agg(F.count(F.lit(1)).alias(name)) for part in parts]
 
 
 def report_slice_cube(fact: DataFrame) -> DataFrame:
@@ -68,25 +48,21 @@ def report_slice_cube(fact: DataFrame) -> DataFrame:
     combination is null with its flag set. The grand total is there even if the
     fact is empty.
     """
-    finest = tuple(SLICERS)
-    levels = {finest: materialize(_merged(_id_bits(fact), finest), "slice_cube")}
-    for by, finer in _ROLLUPS:
-        levels[by] = _merged(levels[finer], by)
-    parts = []
-    for by, rows in levels.items():
-        count = lambda ids: F.sum(F.when(F.col("ids") == ids, F.bit_count("bits")).otherwise(0))
-        totals = rows.groupBy(*by).agg(
-            F.sum("payouts").alias("n"), F.sum("prize").alias("usd"), count("T").alias("t"), count("P").alias("p")
-        )
-        parts.append(_labelled(totals, by, payouts=F.col("n"), prize_usd=F.col("usd"), tournaments=F.col("t"), players=F.col("p")))
-        if "CountryCode" in by:
-            # One row per known country, which counts here and in the subtotal over all countries.
-            known = rows.filter(F.col("CountryCode") != UNKNOWN_COUNTRY).select(*by).distinct()
-            rest = tuple(c for c in by if c != "CountryCode")
-            parts += [_labelled(known, b, countries=F.lit(1)) for b in (by, rest)]
-    parts.append(_labelled(fact.sparkSession.range(1), ()))
-    every = reduce(DataFrame.unionByName, parts)
-    sums = [F.sum(m).cast("long").alias(m) for m in ("tournaments", "players", "countries")]
-    return every.groupBy(*SLICERS, *SLICERS.values()).agg(
-        F.sum("payouts").cast("long").alias("payouts"), F.sum("prize_usd").cast(_MONEY).alias("prize_usd"), *sums
+    rows = fact.withColumn("YearMonth", F.year("EndDate") * 100 + F.month("EndDate"))
+    sums = rows.groupBy(*SLICERS).agg(F.count(F.lit(1)).alias("payouts"), F.sum("PrizeUSD").cast(_MONEY).alias("prize_usd"))
+    sums = materialize(sums, "slice_cube")
+    # One row per known country, which counts here and in the subtotal over all countries.
+    known = _in_each_cell(sums.filter(F.col("CountryCode") != UNKNOWN_COUNTRY).select(*SLICERS).withColumn("country", F.col("CountryCode")))
+    total = fact.sparkSession.range(1).select(*[F.lit(True).alias(flag) for flag in SLICERS.values()])
+    parts = [
+        _in_each_cell(sums),
+        *_distinct_ids(rows, "TournamentId", "tournaments"),
+        *_distinct_ids(rows, "PlayerId", "players"),
+        known.distinct().groupBy(*_CELL).agg(F.count(F.lit(1)).alias("countries")),
+        total,
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    number = lambda m: F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m)
+    return every.groupBy(*_CELL).agg(
+        number("payouts"), F.sum("prize_usd").cast(_MONEY).alias("prize_usd"), *[number(m) for m in ("tournaments", "players", "countries")]
     )

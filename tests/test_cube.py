@@ -37,3 +37,13 @@ def test_subtotals_count_distinct_ids_once(spark):
 
 def test_empty_fact_has_a_grand_total(spark):
     assert cube(spark) == {("all", "all", "all"): (0, None, 0, 0, 0)}
+
+
+def test_ids_are_shuffled_once(spark):
+    fact = spark.createDataFrame([(1, 7, 100, "US", MAY, Decimal(10))], FACT)
+    plan = report_slice_cube(fact)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Each kind of id is gathered once; every later shuffle is by slicers alone.
+    assert sum("hashpartitioning(TournamentId" in e for e in exchanges) == 1
+    assert sum("hashpartitioning(PlayerId" in e for e in exchanges) == 1
+    assert not [e for e in exchanges if "word" in e]
