@@ -7,12 +7,15 @@ grow with the payouts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.money import CENT_SUM, safe_ratio
 from podium.functions.text import UNKNOWN_COUNTRY
 from podium.operators import measures
+from podium.operators.cleaning import gather
 from podium.operators.views import GAME, known_country, velocity_periods
 
 
@@ -295,21 +298,32 @@ def unknown_exposure(fact: DataFrame, by=GAME) -> DataFrame:
     )
 
 
+def _player_totals(paid: DataFrame) -> DataFrame:
+    """Prize, payouts, distinct tournaments and games per player, from groups that all start with the player."""
+    per = paid.groupBy("PlayerId", "TournamentId", "GameId").agg(F.sum("PrizeUSD").alias("usd"), F.count(F.lit(1)).alias("n"))
+    # Prize and payouts stand on the tournament's entry, so each counts once.
+    tournament = F.struct(F.lit("t").alias("kind"), F.col("TournamentId").alias("id"), "usd", "n")
+    game = F.struct(F.lit("g").alias("kind"), F.col("GameId").alias("id"), F.lit(None).alias("usd"), F.lit(0).cast("long").alias("n"))
+    entries = per.select("PlayerId", F.explode(F.array(tournament, game)).alias("e")).select("PlayerId", "e.*")
+    ids = entries.groupBy("PlayerId", "kind", "id").agg(F.sum("usd").alias("usd"), F.sum("n").alias("n"))
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, F.col("id"))).cast("bigint")
+    return ids.groupBy("PlayerId").agg(
+        F.sum("usd").cast(CENT_SUM).alias("prize"), F.sum("n").alias("payouts"), count("t").alias("tournaments"), count("g").alias("games")
+    )
+
+
 def player_leaders(fact: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` named players with most prize, with their main country, payouts, tournaments and games.
 
-    Totals come from one aggregation by player. The main country is the
+    Payouts are gathered by player once, and the distinct tournaments and games
+    are counted where they are. The main country is the
     player's known country with most prize (ties by code; ZZ only when no
     other is known); it is computed for the ``n`` leaders alone, by a
     broadcast semi-join of their ``n`` ids into the fact.
     """
     players = fact.filter(F.col("PlayerId").isNotNull())
-    totals = players.groupBy("PlayerId").agg(
-        F.sum("PrizeUSD").cast(CENT_SUM).alias("prize"),
-        F.count(F.lit(1)).cast("bigint").alias("payouts"),
-        F.count_distinct("TournamentId").cast("bigint").alias("tournaments"),
-        F.count_distinct("GameId").cast("bigint").alias("games"),
-    )
+    paid = players.select("PlayerId", "TournamentId", "GameId", "PrizeUSD")
+    totals = reduce(DataFrame.unionByName, [_player_totals(part) for part in gather(paid, paid, "PlayerId") if part is not None])
     order = [F.col("prize").desc_nulls_last(), F.col("PlayerId").asc()]
     top = totals.orderBy(*order).limit(n)
     top = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from podium.operators import cleaning, quality
+from podium.operators import cleaning, quality, reports
 from podium.plans.star import CLEAN, StarBuild
 from podium.schemas import PAYOUT_COLUMNS
 from podium.sources.staged import StagedTables
@@ -44,3 +44,11 @@ def test_gather_sets_large_keys_apart(spark):
     assert [r[0] for r in usual.collect()] == [2]
     assert sorted(str(r[0]) for r in large.collect()) == ["1", "1", "1", "None", "None", "None"]
     assert cleaning.gather(df, df, rows=3)[1] is None
+
+
+def test_player_totals_repeat_no_payouts(spark):
+    columns = "PlayerId long, TournamentId long, GameId long, CountryCode string, PrizeUSD decimal(14,2)"
+    fact = spark.createDataFrame([(5, 1, 7, "US", None), (5, 1, 8, "US", None), (5, None, 7, "US", None)], columns)
+    leaders = reports.player_leaders(fact, 3)
+    assert [tuple(r) for r in leaders.collect()] == [(1, 5, "US", None, 3, 1, 2)]
+    assert "Expand" not in leaders._jdf.queryExecution().executedPlan().toString()
