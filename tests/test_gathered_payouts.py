@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import cleaning, quality, reports
+from podium.plans import history_merge
 from podium.plans.star import CLEAN, StarBuild
 from podium.schemas import PAYOUT_COLUMNS
 from podium.sources.staged import StagedTables
@@ -52,3 +53,10 @@ def test_player_totals_repeat_no_payouts(spark):
     leaders = reports.player_leaders(fact, 3)
     assert [tuple(r) for r in leaders.collect()] == [(1, 5, "US", None, 3, 1, 2)]
     assert "Expand" not in leaders._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_leaves_the_history_in_place(spark, small_dir):
+    staged = history_merge.typed(StagedTables(spark, small_dir))
+    merged = history_merge.merge_pull(staged, staged).player_results()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
