@@ -47,6 +47,14 @@ def test_gather_sets_large_keys_apart(spark):
     assert cleaning.gather(df, df, rows=3)[1] is None
 
 
+def test_gather_gives_no_task_too_many_rows(spark):
+    df = spark.range(4000).select(F.col("id").alias("TournamentId"))
+    usual, large = cleaning.gather(df, df, rows=1000)
+    tasks = usual.groupBy(F.spark_partition_id()).count().collect()
+    assert large is None and sum(t["count"] for t in tasks) == 4000
+    assert max(t["count"] for t in tasks) <= 1000
+
+
 def test_player_totals_repeat_no_payouts(spark):
     columns = "PlayerId long, TournamentId long, GameId long, CountryCode string, PrizeUSD decimal(14,2)"
     fact = spark.createDataFrame([(5, 1, 7, "US", None), (5, 1, 8, "US", None), (5, None, 7, "US", None)], columns)
