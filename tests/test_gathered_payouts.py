@@ -39,6 +39,21 @@ def test_tournaments_too_large_for_a_task(spark, small_dir, keep_unknown_slots):
     assert sorted(map(str, kept.collect())) == sorted(map(str, clean.collect()))
 
 
+def test_tasks_read_no_more_payouts_than_they_can_sort(spark, small_dir, tmp_path):
+    for name in ("games", "tournaments"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    payouts = spark.read.parquet(f"{small_dir}/player_results.parquet")
+    payouts.repartition(23).write.parquet(f"{tmp_path}/player_results.parquet")
+    build = StarBuild(StagedTables(spark, str(tmp_path)), materialize=True, task_rows=payouts.count() // 100)
+    spark.sparkContext.setJobGroup("judged", "payouts are judged")
+    assert build.payouts_judged.count() > 0
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("judged") for s in tracker.getJobInfo(job).stageIds]
+    assert 23 in [stage.numTasks for stage in stages if stage]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_gather_sets_large_keys_apart(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,), (None,)], "TournamentId long")
     usual, large = cleaning.gather(df, df, rows=2)
