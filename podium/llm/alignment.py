@@ -1,10 +1,8 @@
 """Alignment of the tokens of a byte-level and of a SentencePiece tokenizer.
 
-Both tokenizers start a token at a single space between words, so the character and
-byte spans that they report cut an encoded text into its words. Within a word the
-spans are too coarse: several tokens can share one character. There the bytes that
-each token stands for tell where it ends. Where tokens of both end together, a group
-ends and the two tokens are linked.
+Both tokenizers start a token at a single space between words, so each word is encoded
+once, whatever text it stands in. The bytes that each token stands for tell where it ends.
+Where tokens of both end together, a group ends and the two tokens are linked.
 """
 
 from __future__ import annotations
@@ -22,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.llm.texts import byte_slices, text_batches, tidy
-from podium.llm.tokens import _SAFE_CUT, _SPACE_BESIDE_WHITE
+from podium.llm.tokens import _SAFE_CUT, _SPACE_BESIDE_WHITE, PieceEncoder
 from podium.session import materialize
 
-_WORDS_AT_ONCE = 150  # encoded together; longer texts take the tokenizers more time for each word
+_WORDS_AT_ONCE = 5_000  # encoded together; more would only take more memory
 
 
 def byte_tokens(tokenizer_json: str) -> dict[int, bytes]:
@@ -57,50 +55,55 @@ class Aligner:
 
     def __init__(self, tokenizer_json: str, piece_model: bytes, memo_words: int = 50_000):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._a = Tokenizer.from_str(tokenizer_json)
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._a.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._a = PieceEncoder(tokenizer_json, special_as_text=True)
         self._b = SentencePieceProcessor(model_proto=piece_model)
-        self._bytes_a, self._bytes_b = byte_tokens(tokenizer_json), piece_bytes(self._b)
+        bytes_a, self._bytes_b = byte_tokens(tokenizer_json), piece_bytes(self._b)
+        self._bytes_a = [bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)]
+        self._sizes_a, self._sizes_b = (np.array(list(map(len, x))) for x in (self._bytes_a, self._bytes_b))
         self.n_b = len(self._bytes_b)
+        # Each number as it is written within a group, at the end of A's tokens and at the end of a group.
+        self._written = [f"{i}{mark}" for i in range(max(len(self._bytes_a), self.n_b)) for mark in ",|;"]
+        self._written_sizes = np.array(list(map(len, self._written)))
         self._memo: dict[str, tuple] = {}
         self._older: dict[str, tuple] = {}
         self._memo_words = memo_words
 
     def _encode(self, words: list[str]) -> list[tuple]:
-        """``(tokens of A, tokens of B, groups as text, links)`` of words that stand in one text, with single spaces between them.
+        """``(tokens of A, tokens of B, groups as text, links)`` of each word, preceded by a space.
 
-        The reported spans cut the tokens at the words; the bytes of the tokens
-        tell where those of both end together. A word whose bytes a tokenizer
-        changes has no groups, not even an empty text.
+        The bytes of the tokens tell where those of both end together. A word whose
+        bytes a tokenizer changes has no groups, not even an empty text.
         """
-        text = " ".join(words)
-        encoding = self._a.encode(" " + text, add_special_tokens=False)
-        a, pieces = encoding.ids, self._b.encode(text, return_type="proto").pieces
-        b, begins = zip(*[(p.id, p.begin) for p in pieces]) if pieces else ((), ())
-        whole = (" " + text).encode()
-        parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return [(0, 0, None, b"")] if len(words) == 1 else [f for w in words for f in self._encode([w])]
-        _, last_a, last_b = np.intersect1d(
-            np.cumsum(list(map(len, parts_a))), np.cumsum(list(map(len, parts_b))), assume_unique=True, return_indices=True
-        )
-        links = (np.array(a, np.uint64)[last_a] * np.uint64(self.n_b) + np.array(b, np.uint64)[last_b]).tobytes()
-        cut_a = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([len(w) + 1 for w in words]))
-        cut_b = np.searchsorted(begins, np.cumsum([len(w.encode()) + 1 for w in words]) - 1)  # the first space is not in the text
-        cut = np.searchsorted(last_a, cut_a).tolist()
-        text_a, text_b = list(map(str, a)), list(map(str, b))
-        groups, i, j = [], 0, 0
-        for k, m in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            own = text_a[i] if k == i + 1 else ",".join(text_a[i:k])
-            other = text_b[j] if m == j + 1 else ",".join(text_b[j:m])
-            groups.append(f"{own}|{other}")
-            i, j = k, m
-        n_a, n_b = np.diff(cut_a, prepend=0).tolist(), np.diff(cut_b, prepend=0).tolist()
-        return [(x, y, ";".join(groups[g:h]), links[8 * g : 8 * h]) for x, y, g, h in zip(n_a, n_b, [0, *cut], cut)]
+        # White space at an edge would join with the space beside it.
+        alone = [not w or w[0].isspace() or w[-1].isspace() for w in words]
+        together = iter(self._a.encode_after_space([w for w, x in zip(words, alone) if not x]))
+        ids_a = [self._a.encode(" " + w) if x else next(together) for w, x in zip(words, alone)]
+        ids_b = self._b.encode(words, num_threads=1)
+        a, b = np.frombuffer(b"".join(ids_a), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(ids_b), np.int64)
+        n_a, n_b = np.array(list(map(len, ids_a))) // 4, np.array(list(map(len, ids_b)))
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        whole = [b" " + w.encode() for w in words]
+        spelled = [b"".join(map(part.__getitem__, ids.tolist())) for part, ids in ((self._bytes_a, a), (self._bytes_b, b))]
+        cut = [[0, *np.concatenate([[0], ends])[np.cumsum(n)].tolist()] for ends, n in ((ends_a, n_a), (ends_b, n_b))]
+        if cut[0] != cut[1] or not spelled[0] == spelled[1] == b"".join(whole):
+            kept = [all(x[c[i] : c[i + 1]] == w for x, c in zip(spelled, cut)) for i, w in enumerate(whole)]
+            same = iter(self._encode([w for w, k in zip(words, kept) if k]) if any(kept) else [])
+            return [next(same) if k else (0, 0, None, b"") for k in kept]
+        is_last_a, is_last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        links = (a[is_last_a] * self.n_b + b[is_last_b]).astype("<u8").tobytes()
+        n_groups = np.cumsum(is_last_a)[np.cumsum(n_a) - 1].tolist()
+        # In the text, the tokens of A in a group stand before those of B.
+        group_a, group_b = np.cumsum(is_last_a) - is_last_a, np.cumsum(is_last_b) - is_last_b
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        written = np.concatenate([3 * a + is_last_a, 3 * b + 2 * is_last_b])[order]
+        text = "".join(map(self._written.__getitem__, written.tolist()))
+        stops = np.cumsum(self._written_sizes[written])[np.cumsum(n_a + n_b) - 1].tolist()
+        found, g, start = [], 0, 0
+        for x, y, h, stop in zip(n_a.tolist(), n_b.tolist(), n_groups, stops):
+            found.append((x, y, text[start : stop - 1], links[8 * g : 8 * h]))
+            g, start = h, stop
+        return found
 
     def words(self, words: list[str]) -> list[tuple]:
         """The alignment of each word, preceded by a space."""
@@ -108,11 +111,8 @@ class Aligner:
             self._memo, self._older = {}, self._memo
         found = [self._memo.get(w) or self._older.get(w) for w in words]
         new = [i for i, f in enumerate(found) if f is None]
-        # White space at an edge would join with the space beside it.
-        alone = [i for i in new if not words[i] or words[i][0].isspace() or words[i][-1].isspace()]
-        together = sorted(set(new).difference(alone))
-        runs = [[i] for i in alone] + [together[k : k + _WORDS_AT_ONCE] for k in range(0, len(together), _WORDS_AT_ONCE)]
-        for run in runs:
+        for k in range(0, len(new), _WORDS_AT_ONCE):
+            run = new[k : k + _WORDS_AT_ONCE]
             for i, aligned in zip(run, self._encode([words[i] for i in run])):
                 found[i] = aligned
         self._memo.update((w, f) for w, f in zip(words, found) if len(w) <= 40)

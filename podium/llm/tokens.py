@@ -61,25 +61,28 @@ class PieceEncoder:
     """Exact token ids of texts under one byte-level tokenizer file.
 
     It remembers the ``memo_pieces`` to twice as many pieces it has used last. Each
-    task makes its own, so that idle workers hold none.
+    task makes its own, so that idle workers hold none. With ``special_as_text`` the
+    string of a special token is ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, memo_pieces: int = 100_000):
+    def __init__(self, tokenizer_json: str, memo_pieces: int = 100_000, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ranked = _ranked(tokenizer_json)
-        self._special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
+        added = json.loads(tokenizer_json).get("added_tokens", [])
+        self._special = [t["content"] for t in added if not (special_as_text and t.get("special"))]
         self._memo: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._memo_pieces = memo_pieces
 
-    def _encode(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_after_space(self, pieces: list[str]) -> list[bytes]:
+    def _encode_together(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece with the space before it, from one run over all of them."""
         encoding = self._tokenizer.encode(" " + " ".join(pieces), add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
@@ -90,32 +93,30 @@ class PieceEncoder:
 
     def _is_plain(self, piece: str) -> bool:
         """Latin text, on whose letters all versions of Unicode agree, and no special token."""
-        return (piece.isascii() or max(piece) < "\u0250") and not any(t in piece for t in self._special)
+        return (piece.isascii() or max(piece) < "\u0250") and not (self._special and any(t in piece for t in self._special))
 
-    def _lookup(self, pieces: list[str]) -> list[bytes]:
-        if len(self._memo) > self._memo_pieces:
-            self._memo, self._older = {}, self._memo
-        memo, older = self._memo, self._older
-        found = list(map(memo.get, pieces))
-        left = []
-        for i, ids in enumerate(found):
-            if ids is None:
-                piece = pieces[i]
-                ids = older.get(piece)
-                if ids is None and self._ranked and self._is_plain(piece):
-                    ids = array("I", self._ranked.encode_ordinary(" " + piece)).tobytes()
-                if ids is None:
-                    left.append(i)
-                    continue
-                found[i] = ids
-                if len(piece) <= 40:
-                    memo[piece] = ids
+    def encode_after_space(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with the space before it; no white space stands at the edges of a piece."""
+        ranked = self._ranked
+        found = [array("I", ranked.encode_ordinary(" " + p)).tobytes() if ranked and self._is_plain(p) else None for p in pieces]
+        left = [i for i, ids in enumerate(found) if ids is None]
         for a in range(0, len(left), 20_000):
             part = left[a : a + 20_000]
-            for i, ids in zip(part, self._encode_after_space([pieces[i] for i in part])):
+            for i, ids in zip(part, self._encode_together([pieces[i] for i in part])):
                 found[i] = ids
-                if len(pieces[i]) <= 40:
-                    memo[pieces[i]] = ids
+        return found
+
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        if len(self._memo) > self._memo_pieces:
+            self._memo, self._older = {}, self._memo
+        found = list(map(self._memo.get, pieces))
+        left = [i for i, ids in enumerate(found) if ids is None]
+        for i in left:
+            found[i] = self._older.get(pieces[i])
+        new = [i for i in left if found[i] is None]
+        for i, ids in zip(new, self.encode_after_space([pieces[i] for i in new])):
+            found[i] = ids
+        self._memo.update((pieces[i], found[i]) for i in left if len(pieces[i]) <= 40)
         return found
 
     def _pieces(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -138,7 +139,7 @@ class PieceEncoder:
         codes = np.empty(len(values), np.int64)
         codes[later] = distinct.indices.to_numpy()
         codes[first] = len(ids) + np.arange(len(first))
-        return ids + [self._encode(t) for t in values.take(pa.array(first)).to_pylist()], codes, first
+        return ids + [self.encode(t) for t in values.take(pa.array(first)).to_pylist()], codes, first
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; a null text counts as empty."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 from podium.llm import alignment
 
@@ -76,3 +77,16 @@ def test_repeated_null_and_no_rows(spark):
     found = alignment.score_links(alignment.align(docs, A, B)).collect()
     assert [(r["n_groups"], r["count_sum"], r["n_best"]) for r in found] == [(2, 6, 2)] * 3
     assert alignment.score_links(alignment.align(docs.filter("false"), A, B)).count() == 0
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    with open(A, encoding="utf-8") as a, open(B, "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    random.seed(3)
+    # Made-up words; every hundredth has the sign that one tokenizer reads as a space.
+    words = ["".join(random.choices("aeiourstné7-漢", k=6)) + ("▁" if i % 100 == 0 else "") + str(i) for i in range(10_000)]
+    aligner._b = Mock(wraps=aligner._b)
+    found = aligner.words(words)
+    assert aligner._b.encode.call_count <= 10
+    assert [i for i, f in enumerate(found) if f[2] is None] == list(range(0, 10_000, 100))
+    assert found[:300] == [aligner._encode([w])[0] for w in words[:300]]
